@@ -50,7 +50,7 @@ def tag_lines(feed: DataFrame) -> DataFrame:
     """
     if "line_tag" in feed.columns:
         return feed
-    return feed.select(*FEED_FIELDS, F.monotonically_increasing_id().alias("line_tag"))
+    return feed.select("*", F.monotonically_increasing_id().alias("line_tag"))
 
 
 def _spread(key: Column, tag: Column) -> Column:
@@ -60,12 +60,13 @@ def _spread(key: Column, tag: Column) -> Column:
 
 
 def classify_lines(feed: DataFrame, customer_dim: DataFrame, product_lookup: DataFrame,
-                   calendar: Calendar = Calendar()) -> DataFrame:
+                   calendar: Calendar = Calendar(), carry: list[str] | None = None) -> DataFrame:
     """Every feed line with its parsed fact columns and ``reason`` (null for a
-    line that becomes a fact)."""
+    line that becomes a fact).  ``carry`` names extra input columns to keep."""
+    carry = list(carry or [])
     lines = tag_lines(feed)
     parsed = lines.select(
-        *FEED_FIELDS, "line_tag",
+        *FEED_FIELDS, "line_tag", *carry,
         parse_long_text("customer_id").alias("_customer"),
         parse_long_text("order_id").alias("_order"),
         parse_int_text("quantity").alias("_quantity"),
@@ -103,7 +104,7 @@ def classify_lines(feed: DataFrame, customer_dim: DataFrame, product_lookup: Dat
               F.lit("out_of_range"))
     )
     return joined.select(
-        *FEED_FIELDS, "line_tag",
+        *FEED_FIELDS, "line_tag", *carry,
         reason.alias("reason"),
         date_key("_day").alias("date_id"),
         F.col("_customer").alias("customer_id_value"),
