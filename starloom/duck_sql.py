@@ -53,11 +53,15 @@ def statement(name: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\nSELECT * FROM result_rows"
 
 
+# Relations that only serve the others.
+_HELPERS = {"customer_rows", "feed_lines"}
+
+
 def available() -> list[str]:
     """Names that have a statement."""
-    names = [name for _, name in BASE_RELATIONS if name != "customer_rows"]
-    for package in ("starloom.plans", "starloom.streaming"):
+    names = []
+    for package in ("starloom.operators", "starloom.plans", "starloom.streaming"):
         for entry in resources.files(package).iterdir():
             if entry.name.endswith(".sql"):
                 names.append(entry.name[:-4])
-    return sorted(set(names))
+    return sorted(set(names) - _HELPERS)

@@ -9,6 +9,7 @@ shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,7 +109,7 @@ def load_master_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_master_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     products = read_feeds(spark, data_dir).product_master
     wh = create_warehouse(spark, scratch_root(spark, "reload"))
-    early = products.where(F.col("landed_at") < F.lit("2019-01-01 00:00:00").cast("timestamp"))
+    early = products.where(F.col("landed_at") < F.lit(dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)))
     reload_store_supplier(wh, early)
     reload_store_supplier(wh, products)
     return reload_store_supplier(wh, products)
