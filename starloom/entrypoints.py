@@ -225,5 +225,28 @@ def store_quarterly_sales(spark, data_dir):
     return analyses.store_quarterly_sales(_wh(spark, data_dir))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-__all__ += ["dimension_counts"]
+
+
+
+
+# -- daily loads with late customers -------------------------------------------
+
+def _daily_outcomes(spark: SparkSession, data_dir: str):
+    from starloom.streaming.late_customers import daily_outcomes, feed_day_range
+    feeds = read_feeds(spark, data_dir)
+    outcomes = daily_outcomes(feeds.txn_feed, dims.build_customer_dim(feeds.customer_master),
+                              feeds.customer_master,
+                              dims.build_product_lookup(feeds.product_master), max_retries=3)
+    return outcomes, feed_day_range(feeds.txn_feed)
+
+
+def late_customer_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starloom.streaming.late_customers import late_customer_retry as _retry
+    outcomes, _ = _daily_outcomes(spark, data_dir)
+    return _retry(outcomes)
+
+
+def daily_batch_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starloom.streaming.late_customers import daily_batch_load_log as _log
+    outcomes, (first_day, last_day) = _daily_outcomes(spark, data_dir)
+    return _log(spark, outcomes, first_day, last_day)

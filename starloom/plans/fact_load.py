@@ -20,6 +20,7 @@ loads and every streaming micro-batch:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -49,13 +50,16 @@ class BatchResult:
 def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
                  on_error: str = "quarantine", max_retries: int = 0,
                  batch_day: dt.date | None = None,
-                 customer_dim: DataFrame | None = None) -> BatchResult:
+                 customer_dim: DataFrame | None = None,
+                 before_log: Callable[[int], None] | None = None) -> BatchResult:
     """Load one batch of feed lines as facts, rejects and waiting lines.
 
     ``max_retries`` > 0 holds lines of unknown customers for that many later
     batches before they are rejected as unknown_customer.  ``customer_dim``
     overrides the stored dimension (used when the customers known to a batch
-    depend on its day).
+    depend on its day).  ``before_log`` is called after the data writes and
+    before the log row, the one point where a failure leaves an invisible,
+    re-runnable attempt behind.
     """
     spark = wh.spark
     if wh.is_logged(batch_id):
@@ -111,6 +115,8 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
            int(stats["lines_pending"]), int(stats["total_quantity"]), stats["total_amount"],
            last_id + 1 if facts_loaded else None, last_id + facts_loaded if facts_loaded else
            last_id, batch_day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    if before_log is not None:
+        before_log(batch_id)
     spark.createDataFrame([row], LOAD_LOG).coalesce(1).write.mode("errorifexists") \
         .parquet(wh.batch_path("load_log", batch_id, attempt))
     return BatchResult(batch_id, False, row[0], row[1], row[2], row[3])
