@@ -29,6 +29,7 @@ BASE_RELATIONS = [
     ("starloom.operators", "master_rejects"),
 ]
 _BASE_NAMES = {name for _, name in BASE_RELATIONS}
+PACKAGES = ("starloom.operators", "starloom.plans", "starloom.streaming", "starloom.sources")
 
 
 @cache
@@ -37,7 +38,7 @@ def relation_text(package: str, name: str) -> str:
 
 
 def _find(name: str) -> tuple[str, str]:
-    for package in ("starloom.operators", "starloom.plans", "starloom.streaming"):
+    for package in PACKAGES:
         if resources.files(package).joinpath(f"{name}.sql").is_file():
             return package, name
     raise KeyError(f"no statement for {name}")
@@ -60,7 +61,7 @@ _HELPERS = {"customer_rows", "feed_lines"}
 def available() -> list[str]:
     """Names that have a statement."""
     names = []
-    for package in ("starloom.operators", "starloom.plans", "starloom.streaming"):
+    for package in PACKAGES:
         for entry in resources.files(package).iterdir():
             if entry.name.endswith(".sql"):
                 names.append(entry.name[:-4])

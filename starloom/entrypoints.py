@@ -250,3 +250,48 @@ def daily_batch_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     from starloom.streaming.late_customers import daily_batch_load_log as _log
     outcomes, (first_day, last_day) = _daily_outcomes(spark, data_dir)
     return _log(spark, outcomes, first_day, last_day)
+
+
+# -- relational database exchange ----------------------------------------------
+
+EMBEDDED_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+WAREHOUSE_TABLES = ["customer_dim", "product_dim", "store_dim", "supplier_dim", "time_dim",
+                    "sales_fact"]
+
+
+def embedded_database_url(label: str = "warehouse") -> str:
+    """URL of a new in-memory Derby database living inside this JVM: no
+    server and no port.  Executors in other JVMs cannot reach it, so it only
+    serves single-JVM runs; clusters pass the URL of their own database."""
+    return f"jdbc:derby:memory:starloom_{label}_{uuid.uuid4().hex[:10]};create=true"
+
+
+def _export(spark: SparkSession, data_dir: str, url: str, driver: str | None) -> None:
+    from starloom.sources.jdbc import write_tables
+    feeds = read_feeds(spark, data_dir)
+    wh, _ = jobs.batch_fact_load(spark, feeds, scratch_root(spark, "export"))
+    tables = {name: wh.dimension(name) for name in WAREHOUSE_TABLES[:-1]}
+    tables["sales_fact"] = jobs.stored_facts(wh)
+    write_tables(tables, url, driver=driver)
+
+
+def export_warehouse_jdbc(spark: SparkSession, data_dir: str, url: str | None = None,
+                          driver: str | None = None) -> DataFrame:
+    """Batch-load a warehouse, write its six tables over JDBC, and report the
+    row counts the database holds afterwards."""
+    from starloom.sources.jdbc import table_counts
+    if url is None:
+        url, driver = embedded_database_url("export"), EMBEDDED_DRIVER
+    _export(spark, data_dir, url, driver)
+    return table_counts(spark, url, WAREHOUSE_TABLES, driver)
+
+
+def import_facts_jdbc(spark: SparkSession, data_dir: str, url: str | None = None,
+                      driver: str | None = None, num_partitions: int = 8) -> DataFrame:
+    """Read the fact table back from the database in parallel sales_id ranges
+    (the database is first written as by ``export_warehouse_jdbc``)."""
+    from starloom.sources.jdbc import read_key_ranges
+    if url is None:
+        url, driver = embedded_database_url("import"), EMBEDDED_DRIVER
+        _export(spark, data_dir, url, driver)
+    return read_key_ranges(spark, url, "sales_fact", "sales_id", num_partitions, driver)
