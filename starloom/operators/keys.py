@@ -10,8 +10,10 @@ every fact into one task):
    of identical facts holding a large share of a load is split across tasks,
    and sort each partition;
 2. record each row's partition and position inside it, and cut the lineage
-   with a reliable checkpoint so the positions cannot change if a task is
-   recomputed after an executor loss;
+   with a reliable checkpoint.  This is required, not an optimisation: the
+   range partitioner samples its bounds with a seed taken from the RDD id, so
+   a second evaluation of the same plan (the count below, or a task recomputed
+   after an executor loss) may cut the ranges differently;
 3. count rows per partition (one row per partition), turn the counts into
    starting offsets, and broadcast that table - its size is bounded by the
    partition count, not by the data - to compute ``start + offset + position``.
@@ -29,8 +31,8 @@ ID_ORDER = ["date_id", "customer_id", "product_id", "order_id", "quantity",
 _POSITION_MASK = (1 << 33) - 1
 
 
-def assign_sales_id(facts: DataFrame, start: int = 0, num_partitions: int | None = None,
-                    reliable: bool = True) -> DataFrame:
+def assign_sales_id(facts: DataFrame, start: int = 0,
+                    num_partitions: int | None = None) -> DataFrame:
     """Add ``sales_id`` = start+1 .. start+N in ``ID_ORDER``.
 
     ``facts`` may carry a ``line_tag`` column that tells identical facts apart;
@@ -48,9 +50,8 @@ def assign_sales_id(facts: DataFrame, start: int = 0, num_partitions: int | None
                                 F.spark_partition_id().alias("_part"),
                                 F.monotonically_increasing_id()
                                  .bitwiseAND(F.lit(_POSITION_MASK)).alias("_pos")))
-    if reliable:
-        checkpoint_dir(spark)
-        positioned = positioned.checkpoint(eager=True)
+    checkpoint_dir(spark)
+    positioned = positioned.checkpoint(eager=True)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
                .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0))

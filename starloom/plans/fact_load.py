@@ -7,13 +7,14 @@ loads and every streaming micro-batch:
 2. read the customer dimension and the product lookup afresh, so customers
    added since the last batch are found;
 3. add the lines still waiting for a customer (late-customer retries), then
-   classify every line once and checkpoint the result, because it feeds four
-   writes and must not change if a task is recomputed;
-4. under ``on_error='fail'`` raise before writing when a line carries bad
-   data (bad_number, unknown_date, out_of_range);
-5. number the facts after the highest committed ``sales_id`` and write facts
-   (partitioned by sale year), rejects and waiting lines into the batch's own
-   attempt folders;
+   classify every line once and write the result, partitioned by outcome
+   (fact, reject, pending), into the attempt's own ``lines`` folder: that
+   frozen copy is the reject and pending table, feeds the batch statistics,
+   and cuts the lineage so nothing changes if a task is recomputed;
+4. under ``on_error='fail'`` raise before the log row when a line carries bad
+   data (bad_number, unknown_date, out_of_range), so nothing becomes visible;
+5. number the facts after the highest committed ``sales_id`` and write them,
+   partitioned by sale year, into the attempt's fact folder;
 6. write the load-log row last; it is what makes the attempt visible.
 """
 
@@ -28,9 +29,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.enrich import DATA_ERRORS, classify_lines, facts_of, tag_lines
 from starloom.operators.keys import assign_sales_id
-from starloom.plans.storage import LOAD_LOG, StoredWarehouse, new_attempt
+from starloom.plans.storage import LINES, LOAD_LOG, StoredWarehouse, new_attempt
 from starloom.schemas import FEED_FIELDS
-from starloom.session import checkpoint_dir
 
 
 class DataLoadError(ValueError):
@@ -67,8 +67,9 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
     last_batch, last_id = wh.last_batch()
     attempt = new_attempt()
 
-    fresh = tag_lines(lines.select(*FEED_FIELDS)).withColumn("retries", F.lit(0)) \
-        .withColumn("is_new", F.lit(True))
+    fresh = tag_lines(lines.select(*FEED_FIELDS, *(["line_tag"] if "line_tag" in lines.columns
+                                                    else []))) \
+        .withColumn("retries", F.lit(0)).withColumn("is_new", F.lit(True))
     if max_retries > 0 and last_batch >= 0:
         waiting = (wh.pending().where(F.col("batch_id") == F.lit(last_batch))
                    .select(*FEED_FIELDS, "line_tag", (F.col("retries") + 1).alias("retries"),
@@ -78,29 +79,29 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
     customers = customer_dim if customer_dim is not None else wh.dimension("customer_dim")
     classified = classify_lines(fresh, customers, wh.product_lookup(), wh.calendar,
                                 carry=["retries", "is_new"])
-    checkpoint_dir(spark)
     held = (F.col("reason") == F.lit("unknown_customer")) & (F.col("retries") < max_retries)
-    classified = (classified.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("fact"))
-                              .when(held, F.lit("pending")).otherwise(F.lit("reject")))
-                  .checkpoint(eager=True))
+    outcome = (F.when(F.col("reason").isNull(), F.lit("fact"))
+               .when(held, F.lit("pending")).otherwise(F.lit("reject")))
+    # One pass over the batch: every classified line is written once, frozen,
+    # into the attempt's own folder; rejects and waiting lines are read from
+    # there, and only facts are rewritten (with their keys).
+    staged_path = wh.batch_path("lines", batch_id, attempt)
+    classified.withColumn("outcome", outcome).write.mode("errorifexists") \
+        .partitionBy("outcome").parquet(staged_path)
+    staged = spark.read.schema(LINES).parquet(staged_path)
 
     if on_error == "fail":
-        bad = classified.where(F.col("reason").isin(DATA_ERRORS)).select("reason").limit(1) \
-            .collect()
+        bad = staged.where(F.col("reason").isin(DATA_ERRORS)).select("reason").limit(1).collect()
         if bad:
             raise DataLoadError(f"batch {batch_id}: a line would be rejected as {bad[0][0]}")
 
-    facts = assign_sales_id(facts_of(classified, keep_tag=True), start=last_id)
+    facts = assign_sales_id(facts_of(staged.where(F.col("outcome") == "fact"), keep_tag=True),
+                            start=last_id)
     facts.write.mode("errorifexists").partitionBy("sale_year") \
         .parquet(wh.batch_path("sales_fact", batch_id, attempt))
-    (classified.where(F.col("outcome") == "reject").select(*FEED_FIELDS, "reason")
-     .write.mode("errorifexists").parquet(wh.batch_path("rejects", batch_id, attempt)))
-    (classified.where(F.col("outcome") == "pending")
-     .select(*FEED_FIELDS, "retries", "line_tag")
-     .write.mode("errorifexists").parquet(wh.batch_path("pending", batch_id, attempt)))
 
     is_fact = F.col("outcome") == "fact"
-    stats = classified.agg(
+    stats = staged.agg(
         F.count_if(F.col("is_new")).cast("bigint").alias("lines_read"),
         F.count_if(is_fact).cast("bigint").alias("facts_loaded"),
         F.count_if(F.col("outcome") == "reject").cast("bigint").alias("lines_rejected"),
@@ -113,8 +114,8 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
     facts_loaded = int(stats["facts_loaded"])
     row = (int(stats["lines_read"]), facts_loaded, int(stats["lines_rejected"]),
            int(stats["lines_pending"]), int(stats["total_quantity"]), stats["total_amount"],
-           last_id + 1 if facts_loaded else None, last_id + facts_loaded if facts_loaded else
-           last_id, batch_day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+           last_id + 1 if facts_loaded else None, last_id + facts_loaded,
+           batch_day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     if before_log is not None:
         before_log(batch_id)
     spark.createDataFrame([row], LOAD_LOG).coalesce(1).write.mode("errorifexists") \

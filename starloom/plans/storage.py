@@ -7,13 +7,14 @@ Layout::
     <root>/master_rejects/load=<id>/            (quarantined master rows)
     <root>/master_log/load=<id>/                (one row per committed master load)
     <root>/sales_fact/batch_id=<n>/attempt=<a>/sale_year=<y>/
-    <root>/rejects/batch_id=<n>/attempt=<a>/
-    <root>/pending/batch_id=<n>/attempt=<a>/    (lines waiting for a customer)
+    <root>/lines/batch_id=<n>/attempt=<a>/outcome=fact|reject|pending/
     <root>/load_log/batch_id=<n>/attempt=<a>/   (one row per committed batch)
 
-Fact batches commit all or nothing without deleting anything: an attempt
-writes its facts, rejects and pending lines into folders of its own, and only
-the load-log row, written last, makes them visible.  Readers keep the attempt
+``lines`` holds every classified line of a batch once; its ``reject`` and
+``pending`` partitions are the reject table and the lines waiting for a
+customer.  Fact batches commit all or nothing without deleting anything: an
+attempt writes into folders of its own, and only the load-log row, written
+last, makes them visible.  Readers keep the attempt
 named by the log, so the leftovers of a failed attempt are never read, a
 rerun of the batch simply writes a new attempt, and a batch already in the log
 is skipped.  The log also carries the highest ``sales_id`` of each batch, so
@@ -34,7 +35,7 @@ from starloom.functions.calendar import Calendar
 from starloom.plans.warehouse import Warehouse
 
 DIMENSION_TABLES = ["customer_dim", "product_dim", "store_dim", "supplier_dim", "time_dim"]
-BATCH_TABLES = ["sales_fact", "rejects", "pending", "load_log"]
+BATCH_TABLES = ["sales_fact", "lines", "load_log"]
 
 LOAD_LOG = T.StructType([
     T.StructField("lines_read", T.LongType()),
@@ -48,9 +49,22 @@ LOAD_LOG = T.StructType([
     T.StructField("batch_day", T.DateType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
-PENDING = T.StructType(schemas.TXN_FEED.fields + [
-    T.StructField("retries", T.IntegerType()),
+# Classified lines of a batch attempt, partitioned by outcome.
+LINES = T.StructType(schemas.TXN_FEED.fields + [
     T.StructField("line_tag", T.LongType()),
+    T.StructField("retries", T.IntegerType()),
+    T.StructField("is_new", T.BooleanType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("date_id", T.IntegerType()),
+    T.StructField("customer_id_value", T.LongType()),
+    T.StructField("store_id_value", T.IntegerType()),
+    T.StructField("supplier_id_value", T.IntegerType()),
+    T.StructField("order_id_value", T.LongType()),
+    T.StructField("quantity_value", T.IntegerType()),
+    T.StructField("unit_price", T.DecimalType(26, 2)),
+    T.StructField("total_sales_amount", T.DecimalType(26, 2)),
+    T.StructField("sale_year", T.IntegerType()),
+    T.StructField("outcome", T.StringType()),
 ])
 MASTER_LOG = T.StructType([
     T.StructField("load", T.StringType()),
@@ -144,11 +158,21 @@ class StoredWarehouse:
         return self._visible("sales_fact", schemas.SALES_FACT,
                              T.StructField("sale_year", T.IntegerType()))
 
+    def lines(self) -> DataFrame:
+        """Committed classified lines with their outcome."""
+        full = T.StructType(list(LINES.fields) + _BATCH_KEYS)
+        rows = self.spark.read.schema(full).parquet(self.path("lines"))
+        return rows.join(F.broadcast(self.committed()), ["batch_id", "attempt"], "left_semi")
+
     def rejects(self) -> DataFrame:
-        return self._visible("rejects", schemas.REJECT_ROWS)
+        """Committed rejected lines: the six feed fields and the reason."""
+        return (self.lines().where(F.col("outcome") == "reject")
+                .select(*schemas.FEED_FIELDS, "reason", "batch_id", "attempt"))
 
     def pending(self) -> DataFrame:
-        return self._visible("pending", PENDING)
+        """Lines still waiting for their customer after each committed batch."""
+        return (self.lines().where(F.col("outcome") == "pending")
+                .select(*schemas.FEED_FIELDS, "retries", "line_tag", "batch_id", "attempt"))
 
     def last_batch(self) -> tuple[int, int]:
         """(highest committed batch id or -1, highest committed sales_id or 0)."""

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from starloom.operators.keys import ID_ORDER, assign_sales_id
 
 
@@ -20,3 +22,16 @@ def test_ids_follow_key_order_across_partitions(spark):
     by_id = sorted(out, key=lambda r: r.sales_id)
     keys = [tuple(getattr(r, c) for c in ID_ORDER if c != "unit_price") for r in by_id]
     assert keys == sorted(keys)
+
+
+def test_ids_unique_when_written_partitioned(spark, scratch):
+    rows = [(20200101 + i % 40, i % 97, f"P{i % 13}", 1, 1, i % 31, 1, None, i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "date_id int, customer_id bigint, product_id string, "
+                                     "store_id int, supplier_id int, order_id bigint, "
+                                     "quantity int, unit_price decimal(10,2), line_tag bigint")
+    df.write.parquet(scratch + "/in")
+    staged = spark.read.parquet(scratch + "/in").withColumn("sale_year", F.lit(2020))
+    assign_sales_id(staged, start=0, num_partitions=8).write.partitionBy("sale_year") \
+        .parquet(scratch + "/out")
+    ids = [r[0] for r in spark.read.parquet(scratch + "/out").select("sales_id").collect()]
+    assert sorted(ids) == list(range(1, 4001))
