@@ -295,3 +295,13 @@ def import_facts_jdbc(spark: SparkSession, data_dir: str, url: str | None = None
         url, driver = embedded_database_url("import"), EMBEDDED_DRIVER
         _export(spark, data_dir, url, driver)
     return read_key_ranges(spark, url, "sales_fact", "sales_id", num_partitions, driver)
+
+
+def run_analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch-load a stored warehouse, then run all twenty reports on it,
+    writing each one beside the warehouse."""
+    from starloom.plans.suite import run_analysis_suite as _suite
+    feeds = read_feeds(spark, data_dir)
+    root = scratch_root(spark, "suite")
+    wh, _ = jobs.batch_fact_load(spark, feeds, root)
+    return _suite(spark, wh.warehouse(), out_dir=root + "-reports")

@@ -33,7 +33,7 @@ from starloom.schemas import FEED_FIELDS
 
 REASONS = ["bad_customer_id", "unknown_customer", "unknown_product",
            "bad_number", "unknown_date", "out_of_range"]
-# Reasons that mean the line itself carries bad data (as opposed to reference
+# Reasons that mean the line itself carries bad data (as opposed to master
 # data that has not arrived); a strict load stops on these.
 DATA_ERRORS = ["bad_number", "unknown_date", "out_of_range"]
 AMOUNT_LIMIT = 10 ** 8

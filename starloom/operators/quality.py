@@ -46,18 +46,31 @@ def master_rejects(customer_master: DataFrame, product_master: DataFrame) -> Dat
     return customers.unionByName(products).where(F.col("reason").isNotNull())
 
 
-def _count(df: DataFrame, rule: str, condition=None) -> DataFrame:
-    rows = df if condition is None else df.where(condition)
-    return rows.agg(F.count(F.lit(1)).cast("bigint").alias("violations")) \
-               .select(F.lit(rule).alias("rule"), "violations")
+def _rules_row(df: DataFrame, rules: dict[str, F.Column]) -> DataFrame:
+    """Several counting rules over one table in a single aggregation, one
+    output row per rule."""
+    counts = df.agg(*[F.count_if(cond).cast("bigint").alias(f"r{i}")
+                      for i, cond in enumerate(rules.values())])
+    pairs = ", ".join(f"'{name}', r{i}" for i, name in enumerate(rules))
+    return counts.selectExpr(f"stack({len(rules)}, {pairs}) as (rule, violations)")
 
 
-def _key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
+def _key_violations(df: DataFrame, rule: str, key: str) -> DataFrame:
     """Rows whose key is null or shared with another row."""
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     bad = per_key.where(F.col(key).isNull() | (F.col("_n") > 1))
     return bad.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations")) \
-              .select(F.lit(f"pk:{table}").alias("rule"), "violations")
+              .select(F.lit(rule).alias("rule"), "violations")
+
+
+def _orphans(facts: DataFrame, dim: DataFrame, col: str) -> DataFrame:
+    """Fact rows whose non-null key is absent from the dimension.  Fact keys
+    are counted first, so the anti join sees one row per distinct key."""
+    per_key = facts.where(F.col(col).isNotNull()).groupBy(col).agg(
+        F.count(F.lit(1)).alias("_n"))
+    missing = per_key.join(dim.select(col).where(F.col(col).isNotNull()), col, "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations")) \
+                  .select(F.lit(f"fk:sales_fact.{col}").alias("rule"), "violations")
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
@@ -66,24 +79,21 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     ``tables`` maps the six table names to DataFrames.  Rules:
     ``pk:T`` for each table, ``unique:time_dim.full_date``,
     ``not_null:sales_fact.C`` and ``fk:sales_fact.C`` for the five fact keys,
-    and ``length:T.C`` for every declared string length.
+    and ``length:T.C`` for every declared string length.  Rules over the same
+    table and of the same kind share one aggregation.
     """
-    checks: list[DataFrame] = [_key_violations(tables[t], t, k) for t, k in PRIMARY_KEYS]
-    dates = tables["time_dim"].groupBy("full_date").agg(F.count(F.lit(1)).alias("_n"))
-    checks.append(
-        dates.where(F.col("full_date").isNull() | (F.col("_n") > 1))
-        .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations"))
-        .select(F.lit("unique:time_dim.full_date").alias("rule"), "violations"))
+    checks: list[DataFrame] = [_key_violations(tables[t], f"pk:{t}", k)
+                               for t, k in PRIMARY_KEYS]
+    checks.append(_key_violations(tables["time_dim"], "unique:time_dim.full_date", "full_date"))
     facts = tables["sales_fact"]
-    for col, dim in FACT_KEYS:
-        checks.append(_count(facts, f"not_null:sales_fact.{col}", F.col(col).isNull()))
-    for col, dim in FACT_KEYS:
-        keys = tables[dim].select(F.col(col)).where(F.col(col).isNotNull())
-        orphans = facts.select(col).where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-        checks.append(_count(orphans, f"fk:sales_fact.{col}"))
+    checks.append(_rules_row(facts, {f"not_null:sales_fact.{c}": F.col(c).isNull()
+                                     for c, _ in FACT_KEYS}))
+    checks += [_orphans(facts, tables[dim], col) for col, dim in FACT_KEYS]
+    by_table: dict[str, dict[str, F.Column]] = {}
     for table, col, limit in LENGTH_LIMITS:
-        checks.append(_count(tables[table], f"length:{table}.{col}",
-                             F.char_length(F.col(col)) > limit))
+        by_table.setdefault(table, {})[f"length:{table}.{col}"] = \
+            F.char_length(F.col(col)) > limit
+    checks += [_rules_row(tables[t], rules) for t, rules in by_table.items()]
     return reduce(DataFrame.unionByName, checks)
 
 

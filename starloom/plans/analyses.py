@@ -51,7 +51,7 @@ def _regroup(df: DataFrame, keys, source: str = "amount", alias: str = "total")
     return df.groupBy(*keys).agg(F.sum(source).cast(TOTAL).alias(alias))
 
 
-# Q1 / Q11 -----------------------------------------------------------------
+# Top products by month and day type ----------------------------------------
 
 def top_products_by_day_type(wh: Warehouse, year: int = 2020, n: int = 5) -> DataFrame:
     """Top ``n`` revenue products per month and day type (weekday or weekend)
@@ -73,7 +73,7 @@ def top_products_monthly_drilldown(wh: Warehouse, year: int = 2020, n: int = 5)
     return top_products_by_day_type(wh, year=year, n=n)
 
 
-# Q2 ------------------------------------------------------------------------
+# Demographics --------------------------------------------------------------
 
 def sales_by_demographics(wh: Warehouse) -> DataFrame:
     """Total purchases by gender, age group and city category, all years."""
@@ -83,7 +83,7 @@ def sales_by_demographics(wh: Warehouse) -> DataFrame:
             .orderBy("city_category", F.desc("total_purchase"), "gender", "age"))
 
 
-# Q3 / Q5 / Q8 -------------------------------------------------------------
+# Customer attribute by product category ------------------------------------
 
 def _by_customer_attr_and_category(wh: Warehouse, attr: str, alias: str) -> DataFrame:
     """Sums per (customer attribute, product category).
@@ -124,7 +124,7 @@ def top_cities_by_category(wh: Warehouse, n: int = 5) -> DataFrame:
             .orderBy("product_category", F.desc("total_revenue"), "city_category"))
 
 
-# Q4 ------------------------------------------------------------------------
+# Quarterly by gender and age -----------------------------------------------
 
 def quarterly_sales_by_gender_age(wh: Warehouse, year: int = 2020) -> DataFrame:
     """Quarterly purchase totals by gender and age group for one year."""
@@ -136,7 +136,7 @@ def quarterly_sales_by_gender_age(wh: Warehouse, year: int = 2020) -> DataFrame:
             .orderBy("quarter", "gender", F.desc("total_purchase"), "age"))
 
 
-# Q6 ------------------------------------------------------------------------
+# Trailing months by city and marital status --------------------------------
 
 def recent_sales_by_city_marital(wh: Warehouse, as_of: str = "2020-12-31",
                                  months: int = 6) -> DataFrame:
@@ -150,7 +150,7 @@ def recent_sales_by_city_marital(wh: Warehouse, as_of: str = "2020-12-31",
             .orderBy("month", "city_category", F.desc("total_purchase"), "marital_status"))
 
 
-# Q7 ------------------------------------------------------------------------
+# Average line amount -------------------------------------------------------
 
 def avg_purchase_by_stay_gender(wh: Warehouse) -> DataFrame:
     """Average fact-line amount by years in the city and gender, all years."""
@@ -164,7 +164,7 @@ def avg_purchase_by_stay_gender(wh: Warehouse) -> DataFrame:
             .orderBy("stay_in_current_city_years", "gender"))
 
 
-# Q9 ------------------------------------------------------------------------
+# Category month-over-month growth ------------------------------------------
 
 def category_monthly_growth(wh: Warehouse, year: int = 2020) -> DataFrame:
     """Monthly sales and month-over-month growth per product category."""
@@ -179,7 +179,7 @@ def category_monthly_growth(wh: Warehouse, year: int = 2020) -> DataFrame:
             .orderBy("product_category", "month"))
 
 
-# Q10 -----------------------------------------------------------------------
+# Weekday against weekend by age --------------------------------------------
 
 def day_type_sales_by_age(wh: Warehouse, year: int = 2020) -> DataFrame:
     """Weekday against weekend sales by age group in one year, long form."""
@@ -191,7 +191,7 @@ def day_type_sales_by_age(wh: Warehouse, year: int = 2020) -> DataFrame:
             .orderBy("age", "day_type"))
 
 
-# Q12 -----------------------------------------------------------------------
+# Store quarter-over-quarter growth -----------------------------------------
 
 def store_quarterly_growth(wh: Warehouse, year: int = 2017) -> DataFrame:
     """Quarterly sales and quarter-over-quarter growth per store."""
@@ -205,7 +205,7 @@ def store_quarterly_growth(wh: Warehouse, year: int = 2017) -> DataFrame:
             .orderBy("store_id", "quarter"))
 
 
-# Q13 -----------------------------------------------------------------------
+# Store, supplier name and category -----------------------------------------
 
 def _per_store_supplier_product(facts: DataFrame, wh: Warehouse, *extra: str) -> DataFrame:
     """Facts reduced to (store, supplier, product[, extra]) and given the
@@ -226,7 +226,7 @@ def supplier_sales_by_store(wh: Warehouse) -> DataFrame:
             .orderBy("store_id", "supplier_name", F.desc("total_sales"), "product_category"))
 
 
-# Q14 -----------------------------------------------------------------------
+# Seasons -------------------------------------------------------------------
 
 def seasonal_product_sales(wh: Warehouse) -> DataFrame:
     """Sales of each product per season, all years."""
@@ -238,7 +238,7 @@ def seasonal_product_sales(wh: Warehouse) -> DataFrame:
             .orderBy("product_id", "season"))
 
 
-# Q15 -----------------------------------------------------------------------
+# Store and supplier volatility ---------------------------------------------
 
 def store_supplier_volatility(wh: Warehouse, year: int = 2020) -> DataFrame:
     """Monthly sales and signed month-over-month change per store and
@@ -256,14 +256,14 @@ def store_supplier_volatility(wh: Warehouse, year: int = 2020) -> DataFrame:
             .orderBy("store_id", "supplier_name", "month"))
 
 
-# Q16 -----------------------------------------------------------------------
+# Product affinity ----------------------------------------------------------
 
 def product_affinity(wh: Warehouse, n: int = 5) -> DataFrame:
     """The ``n`` product pairs bought together in the most orders."""
     return product_pairs(wh.sales_fact, n=n)
 
 
-# Q17 -----------------------------------------------------------------------
+# Rollup --------------------------------------------------------------------
 
 def revenue_rollup(wh: Warehouse, year: int = 2020) -> DataFrame:
     """Revenue of one year with prefix subtotals by store, supplier name,
@@ -278,7 +278,7 @@ def revenue_rollup(wh: Warehouse, year: int = 2020) -> DataFrame:
                      F.asc_nulls_first("product_id"), F.asc_nulls_first("product_category")))
 
 
-# Q18 -----------------------------------------------------------------------
+# Half years ----------------------------------------------------------------
 
 def half_year_product_sales(wh: Warehouse, year: int = 2020) -> DataFrame:
     """Revenue and units per product for each half and the whole year."""
@@ -297,7 +297,7 @@ def half_year_product_sales(wh: Warehouse, year: int = 2020) -> DataFrame:
             .orderBy("product_id"))
 
 
-# Q19 -----------------------------------------------------------------------
+# Daily spikes --------------------------------------------------------------
 
 def daily_sales_spikes(wh: Warehouse, year: int = 2020, factor: int = 2) -> DataFrame:
     """Daily sales per product in one year, flagged 'Spike' when above
@@ -313,7 +313,7 @@ def daily_sales_spikes(wh: Warehouse, year: int = 2020, factor: int = 2) -> Data
             .orderBy("product_id", "full_date"))
 
 
-# Q20 -----------------------------------------------------------------------
+# Store quarterly view ------------------------------------------------------
 
 STORE_QUARTERLY_VIEW = "store_quarterly_sales"
 
