@@ -60,9 +60,16 @@ def _spread(key: Column, tag: Column) -> Column:
 
 
 def classify_lines(feed: DataFrame, customer_dim: DataFrame, product_lookup: DataFrame,
-                   calendar: Calendar = Calendar(), carry: list[str] | None = None) -> DataFrame:
+                   calendar: Calendar = Calendar(), carry: list[str] | None = None,
+                   narrow_lookups: bool = False) -> DataFrame:
     """Every feed line with its parsed fact columns and ``reason`` (null for a
-    line that becomes a fact).  ``carry`` names extra input columns to keep."""
+    line that becomes a fact).  ``carry`` names extra input columns to keep.
+
+    ``narrow_lookups`` semi-joins both lookups with the distinct keys of the
+    lines first.  For a small micro-batch against large dimensions this
+    replaces a shuffle of the whole dimension with a scan filtered by a
+    distinct-key set the planner can broadcast once it has measured it.
+    """
     carry = list(carry or [])
     lines = tag_lines(feed)
     parsed = lines.select(
@@ -86,6 +93,13 @@ def classify_lines(feed: DataFrame, customer_dim: DataFrame, product_lookup: Dat
         F.col("supplier_id").alias("_supplier"),
         F.lit(True).alias("_listed"))
 
+    if narrow_lookups:
+        batch_customers = parsed.select("_customer").where(F.col("_customer").isNotNull()) \
+            .distinct()
+        batch_products = parsed.select("product_id").where(F.col("product_id").isNotNull()) \
+            .distinct()
+        customers = customers.join(batch_customers, "_customer", "left_semi")
+        products = products.join(batch_products, "product_id", "left_semi")
     joined = (parsed
               .join(customers, ["_customer", "_cspread"], "left")
               .join(products, ["product_id", "_pspread"], "left"))

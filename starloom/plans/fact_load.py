@@ -29,10 +29,32 @@ from pyspark.sql import functions as F
 
 from starloom.operators.enrich import DATA_ERRORS, classify_lines, facts_of, tag_lines
 from starloom.operators.keys import assign_sales_id
-from starloom.plans.storage import LINES, LOAD_LOG, StoredWarehouse, new_attempt
+from starloom.plans.storage import (
+    LINES, LOAD_LOG, StoredWarehouse, folder_bytes, new_attempt,
+)
 from starloom.schemas import FEED_FIELDS
 
 
+# In-memory size of shuffled rows relative to their compressed Parquet size.
+_EXPANSION = 4
+
+
+def range_partitions(spark, parquet_bytes: int) -> int:
+    """Number of ranges for sorting data of that size: about one advisory
+    shuffle partition each, at least one."""
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    target = _bytes(advisory)
+    return max(1, -(-parquet_bytes * _EXPANSION // target))
+
+
+def _bytes(text: str) -> int:
+    text = str(text).strip().lower().rstrip("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
+
+
 class DataLoadError(ValueError):
     """Raised by a strict load when a line carries bad data."""
 
@@ -51,7 +73,8 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
                  on_error: str = "quarantine", max_retries: int = 0,
                  batch_day: dt.date | None = None,
                  customer_dim: DataFrame | None = None,
-                 before_log: Callable[[int], None] | None = None) -> BatchResult:
+                 before_log: Callable[[int], None] | None = None,
+                 narrow_lookups: bool | str = False) -> BatchResult:
     """Load one batch of feed lines as facts, rejects and waiting lines.
 
     ``max_retries`` > 0 holds lines of unknown customers for that many later
@@ -59,7 +82,10 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
     overrides the stored dimension (used when the customers known to a batch
     depend on its day).  ``before_log`` is called after the data writes and
     before the log row, the one point where a failure leaves an invisible,
-    re-runnable attempt behind.
+    re-runnable attempt behind.  ``narrow_lookups`` first cuts the customer
+    dimension and the lookup down to the keys of the batch (worth it when a
+    small micro-batch meets large dimensions); ``'auto'`` does so only when
+    the stored customer dimension is too large to broadcast.
     """
     spark = wh.spark
     if wh.is_logged(batch_id):
@@ -77,8 +103,11 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
         fresh = fresh.unionByName(waiting)
 
     customers = customer_dim if customer_dim is not None else wh.dimension("customer_dim")
+    if narrow_lookups == "auto":
+        narrow_lookups = folder_bytes(spark, wh.path("customer_dim")) > _bytes(
+            spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10m"))
     classified = classify_lines(fresh, customers, wh.product_lookup(), wh.calendar,
-                                carry=["retries", "is_new"])
+                                carry=["retries", "is_new"], narrow_lookups=narrow_lookups)
     held = (F.col("reason") == F.lit("unknown_customer")) & (F.col("retries") < max_retries)
     outcome = (F.when(F.col("reason").isNull(), F.lit("fact"))
                .when(held, F.lit("pending")).otherwise(F.lit("reject")))
@@ -96,7 +125,9 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
             raise DataLoadError(f"batch {batch_id}: a line would be rejected as {bad[0][0]}")
 
     facts = assign_sales_id(facts_of(staged.where(F.col("outcome") == "fact"), keep_tag=True),
-                            start=last_id)
+                            start=last_id,
+                            num_partitions=range_partitions(
+                                spark, folder_bytes(spark, staged_path + "/outcome=fact")))
     facts.write.mode("errorifexists").partitionBy("sale_year") \
         .parquet(wh.batch_path("sales_fact", batch_id, attempt))
 

@@ -87,6 +87,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (0 when it does not exist)."""
+    p, fs = _hadoop_path(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     p, fs = _hadoop_path(spark, path)
     fs.mkdirs(p)

@@ -96,3 +96,14 @@ def test_constraint_check_counts_planted_violations(spark, scratch):
     assert got["pk:store_dim"] == 2
     assert got["fk:sales_fact.customer_id"] == 1
     assert sum(got.values()) == 3
+
+
+def test_narrowed_lookups_give_the_same_batch(spark, scratch):
+    feeds = simple_feeds(spark, GOOD + BAD + [("5", "3", "P4", "2", "2020-03-01")])
+    plain, _ = jobs.batch_fact_load(spark, feeds, scratch + "/plain")
+    narrowed = jobs.setup_warehouse(spark, feeds, scratch + "/narrowed")
+    commit_batch(narrowed, feeds.txn_feed, batch_id=0, narrow_lookups=True)
+    assert sorted(tuple(r) for r in jobs.stored_facts(narrowed).collect()) == \
+        sorted(tuple(r) for r in jobs.stored_facts(plain).collect())
+    assert sorted(tuple(r) for r in narrowed.rejects().collect())[0][:6] == \
+        sorted(tuple(r) for r in plain.rejects().collect())[0][:6]
