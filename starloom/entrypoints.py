@@ -305,3 +305,9 @@ def run_analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_root(spark, "suite")
     wh, _ = jobs.batch_fact_load(spark, feeds, root)
     return _suite(spark, wh.warehouse(), out_dir=root + "-reports")
+
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected feed lines per landing month and reason."""
+    from starloom.operators.quality import reject_summary as _summary
+    return _summary(_wh(spark, data_dir).rejects)

@@ -106,4 +106,15 @@ def constraint_rules() -> list[str]:
     return rules
 
 
-__all__ = ["master_rejects", "check_constraints", "constraint_rules"]
+
+
+def reject_summary(rejects: DataFrame) -> DataFrame:
+    """Rejected feed lines per landing month (UTC, ``yyyy-MM``) and reason,
+    to watch the quality of the feed over time."""
+    return (rejects.groupBy(F.date_format("landed_at", "yyyy-MM").alias("landing_month"),
+                            "reason")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
+            .orderBy("landing_month", "reason"))
+
+
+__all__ = ["master_rejects", "check_constraints", "constraint_rules", "reject_summary"]
