@@ -22,7 +22,7 @@ from starloom.plans import analyses
 from starloom.plans import jobs
 from starloom.plans.fact_load import DataLoadError, load_summary as _load_summary
 from starloom.plans.master_load import (
-    dimension_counts, load_master_dimensions as _load_masters, reload_store_supplier,
+    load_master_dimensions as _load_masters, reload_store_supplier,
 )
 from starloom.plans.storage import create_warehouse
 from starloom.plans.warehouse import Warehouse, warehouse_from_feeds

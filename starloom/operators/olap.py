@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import date_key
 from starloom.functions.money import TOTAL, growth_percent, mean_rounded
 
 
@@ -128,6 +127,3 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 
-
-def day_key_of(day: dt.date) -> Column:
-    return date_key(F.lit(day))
