@@ -59,6 +59,60 @@ def _spread(key: Column, tag: Column) -> Column:
     return F.when(key.isNull(), tag).otherwise(F.lit(0).cast("bigint"))
 
 
+def match_customers(lines: DataFrame, customer_dim: DataFrame,
+                    narrow: bool = False) -> DataFrame:
+    """Add ``_known`` (true, or null when no customer has the parsed id
+    ``_customer``).  A left join, so every line survives, duplicates too;
+    null ids are spread by ``_cspread`` instead of piling into one task."""
+    customers = customer_dim.select(
+        F.col("customer_id").alias("_customer"),
+        F.lit(0).cast("bigint").alias("_cspread"),
+        F.lit(True).alias("_known"))
+    if narrow:
+        keys = lines.select("_customer").where(F.col("_customer").isNotNull()).distinct()
+        customers = customers.join(keys, "_customer", "left_semi")
+    return lines.join(customers, ["_customer", "_cspread"], "left")
+
+
+def join_customers(txns: DataFrame, customer_dim: DataFrame) -> DataFrame:
+    """Transaction lines whose customer id names a customer of the dimension.
+
+    It adds no customer attribute - a semi join on the parsed id - and keeps
+    identical lines as they are.
+    """
+    parsed = txns.withColumn("_customer", parse_long_text("customer_id"))
+    keys = customer_dim.select(F.col("customer_id").alias("_customer"))
+    return parsed.join(keys, "_customer", "left_semi").drop("_customer")
+
+
+def enrich_products(lines: DataFrame, product_lookup: DataFrame,
+                    narrow: bool = False) -> DataFrame:
+    """Add the price, store and supplier of each line's product, matched on
+    the exact product id text, and ``_listed`` (null for unknown products).
+    ``lines`` needs ``product_id`` and ``_pspread``."""
+    products = product_lookup.select(
+        F.col("product_id"),
+        F.lit(0).cast("bigint").alias("_pspread"),
+        F.col("price").alias("_price"),
+        F.col("store_id").alias("_store"),
+        F.col("supplier_id").alias("_supplier"),
+        F.lit(True).alias("_listed"))
+    if narrow:
+        keys = lines.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+        products = products.join(keys, "product_id", "left_semi")
+    return lines.join(products, ["product_id", "_pspread"], "left")
+
+
+def resolve_date_key(lines: DataFrame, day: str = "_day",
+                     calendar: Calendar = Calendar()) -> DataFrame:
+    """Add ``date_id``, the calendar key of ``day``; null when the day is
+    missing or outside the calendar.  The key is computed from the date
+    itself, which equals the time dimension's key for every calendar day and
+    needs no join."""
+    d = F.col(day)
+    return lines.withColumn("date_id", F.when(calendar.contains(d), date_key(d)))
+
+
 def classify_lines(feed: DataFrame, customer_dim: DataFrame, product_lookup: DataFrame,
                    calendar: Calendar = Calendar(), carry: list[str] | None = None,
                    narrow_lookups: bool = False) -> DataFrame:
@@ -81,28 +135,10 @@ def classify_lines(feed: DataFrame, customer_dim: DataFrame, product_lookup: Dat
     ).withColumn("_cspread", _spread(F.col("_customer"), F.col("line_tag"))) \
      .withColumn("_pspread", _spread(F.col("product_id"), F.col("line_tag")))
 
-    customers = customer_dim.select(
-        F.col("customer_id").alias("_customer"),
-        F.lit(0).cast("bigint").alias("_cspread"),
-        F.lit(True).alias("_known"))
-    products = product_lookup.select(
-        F.col("product_id"),
-        F.lit(0).cast("bigint").alias("_pspread"),
-        F.col("price").alias("_price"),
-        F.col("store_id").alias("_store"),
-        F.col("supplier_id").alias("_supplier"),
-        F.lit(True).alias("_listed"))
-
-    if narrow_lookups:
-        batch_customers = parsed.select("_customer").where(F.col("_customer").isNotNull()) \
-            .distinct()
-        batch_products = parsed.select("product_id").where(F.col("product_id").isNotNull()) \
-            .distinct()
-        customers = customers.join(batch_customers, "_customer", "left_semi")
-        products = products.join(batch_products, "product_id", "left_semi")
-    joined = (parsed
-              .join(customers, ["_customer", "_cspread"], "left")
-              .join(products, ["product_id", "_pspread"], "left"))
+    joined = resolve_date_key(
+        enrich_products(match_customers(parsed, customer_dim, narrow_lookups),
+                        product_lookup, narrow_lookups),
+        "_day", calendar)
 
     price = F.col("_price")
     unit = cents(price)
@@ -113,14 +149,14 @@ def classify_lines(feed: DataFrame, customer_dim: DataFrame, product_lookup: Dat
         .when(F.col("_listed").isNull(), F.lit("unknown_product"))
         .when(F.col("_order").isNull() | F.col("_quantity").isNull() | price.isNull()
               | F.col("_store").isNull() | F.col("_supplier").isNull(), F.lit("bad_number"))
-        .when(F.col("_day").isNull() | ~calendar.contains(F.col("_day")), F.lit("unknown_date"))
+        .when(F.col("date_id").isNull(), F.lit("unknown_date"))
         .when((F.abs(unit) >= AMOUNT_LIMIT) | (F.abs(total) >= AMOUNT_LIMIT),
               F.lit("out_of_range"))
     )
     return joined.select(
         *FEED_FIELDS, "line_tag", *carry,
         reason.alias("reason"),
-        date_key("_day").alias("date_id"),
+        F.col("date_id"),
         F.col("_customer").alias("customer_id_value"),
         F.col("_store").alias("store_id_value"),
         F.col("_supplier").alias("supplier_id_value"),

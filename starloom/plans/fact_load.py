@@ -124,12 +124,8 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
         if bad:
             raise DataLoadError(f"batch {batch_id}: a line would be rejected as {bad[0][0]}")
 
-    facts = assign_sales_id(facts_of(staged.where(F.col("outcome") == "fact"), keep_tag=True),
-                            start=last_id,
-                            num_partitions=range_partitions(
-                                spark, folder_bytes(spark, staged_path + "/outcome=fact")))
-    facts.write.mode("errorifexists").partitionBy("sale_year") \
-        .parquet(wh.batch_path("sales_fact", batch_id, attempt))
+    _write_facts(wh, facts_of(staged.where(F.col("outcome") == "fact"), keep_tag=True),
+                 batch_id, attempt, last_id, folder_bytes(spark, staged_path + "/outcome=fact"))
 
     is_fact = F.col("outcome") == "fact"
     stats = staged.agg(
@@ -142,6 +138,49 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
         F.coalesce(F.sum(F.when(is_fact, F.col("total_sales_amount"))), F.lit(0))
         .cast("decimal(20,2)").alias("total_amount"),
     ).first()
+    return _log_batch(wh, batch_id, attempt, last_id, stats, batch_day, before_log)
+
+
+def append_facts(wh: StoredWarehouse, facts: DataFrame, batch_id: int,
+                 before_log: Callable[[int], None] | None = None) -> BatchResult:
+    """Append already-built facts (the nine fact columns and ``sale_year``)
+    as one all-or-nothing batch, numbering them after the highest committed
+    ``sales_id``.  A batch already in the log is skipped."""
+    spark = wh.spark
+    if wh.is_logged(batch_id):
+        return BatchResult(batch_id, skipped=True)
+    _, last_id = wh.last_batch()
+    attempt = new_attempt()
+    staged_path = wh.batch_path("fact_staging", batch_id, attempt)
+    facts.write.mode("errorifexists").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    _write_facts(wh, staged, batch_id, attempt, last_id, folder_bytes(spark, staged_path))
+    stats = staged.agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines_read"),
+        F.count(F.lit(1)).cast("bigint").alias("facts_loaded"),
+        F.lit(0).cast("bigint").alias("lines_rejected"),
+        F.lit(0).cast("bigint").alias("lines_pending"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
+        F.coalesce(F.sum("total_sales_amount"), F.lit(0)).cast("decimal(20,2)")
+        .alias("total_amount"),
+    ).first()
+    return _log_batch(wh, batch_id, attempt, last_id, stats, None, before_log)
+
+
+def _write_facts(wh: StoredWarehouse, facts: DataFrame, batch_id: int, attempt: str,
+                 last_id: int, staged_bytes: int) -> None:
+    """Number the facts after ``last_id`` and write them, partitioned by sale
+    year, into the attempt's fact folder."""
+    numbered = assign_sales_id(facts, start=last_id,
+                               num_partitions=range_partitions(wh.spark, staged_bytes))
+    numbered.write.mode("errorifexists").partitionBy("sale_year") \
+        .parquet(wh.batch_path("sales_fact", batch_id, attempt))
+
+
+def _log_batch(wh: StoredWarehouse, batch_id: int, attempt: str, last_id: int, stats,
+               batch_day: dt.date | None, before_log: Callable[[int], None] | None
+               ) -> BatchResult:
+    """Write the batch's load-log row - the commit point."""
     facts_loaded = int(stats["facts_loaded"])
     row = (int(stats["lines_read"]), facts_loaded, int(stats["lines_rejected"]),
            int(stats["lines_pending"]), int(stats["total_quantity"]), stats["total_amount"],
@@ -149,7 +188,7 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
            batch_day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     if before_log is not None:
         before_log(batch_id)
-    spark.createDataFrame([row], LOAD_LOG).coalesce(1).write.mode("errorifexists") \
+    wh.spark.createDataFrame([row], LOAD_LOG).coalesce(1).write.mode("errorifexists") \
         .parquet(wh.batch_path("load_log", batch_id, attempt))
     return BatchResult(batch_id, False, row[0], row[1], row[2], row[3])
 

@@ -11,6 +11,23 @@ FACT_FIELDS = ["date_id", "customer_id", "product_id", "store_id", "supplier_id"
                "order_id", "quantity", "unit_price", "total_sales_amount"]
 
 
+DIMENSION_KEYS = {"customer_dim": "customer_id", "product_dim": "product_id",
+                  "store_dim": "store_id", "supplier_dim": "supplier_id", "time_dim": "date_id"}
+
+
+def star_join(wh: Warehouse, dims: list[str], facts: DataFrame | None = None) -> DataFrame:
+    """Inner-join the facts to the chosen dimensions by their keys.
+
+    Only the calendar is broadcast by hint (its size is bounded by its year
+    range); the planner decides for the others after measuring them.
+    """
+    out = wh.sales_fact if facts is None else facts
+    for name in dims:
+        dim = getattr(wh, name)
+        out = out.join(F.broadcast(dim) if name == "time_dim" else dim, DIMENSION_KEYS[name])
+    return out
+
+
 def star_rows(wh: Warehouse) -> DataFrame:
     """One wide row per fact, joined by equality on its five keys.
 

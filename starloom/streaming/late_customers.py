@@ -24,12 +24,34 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import Calendar
 from starloom.operators.dimensions import valid_customers
+from starloom.functions.parsing import parse_long_text
 from starloom.operators.enrich import classify_lines
 from starloom.schemas import FEED_FIELDS
 
 _NEVER = 10 ** 9
 
 
+def retry_pending(txns: DataFrame, pending: DataFrame, customer_dim: DataFrame
+                  ) -> tuple[DataFrame, DataFrame]:
+    """One retry of the waiting lines together with a batch's new lines.
+
+    ``txns`` are the new feed lines (``retries`` 0), ``pending`` the lines
+    waiting after the previous batch (their ``retries`` go up by one), and
+    ``customer_dim`` the customers known now, read afresh.  Returns the lines
+    whose customer is known (they go on to the other checks) and those still
+    waiting; unparseable customer ids are neither (they are rejects).
+    """
+    new = txns.select(*FEED_FIELDS, F.lit(0).alias("retries"))
+    old = pending.select(*FEED_FIELDS, (F.col("retries") + 1).cast("int").alias("retries"))
+    lines = new.unionByName(old).withColumn("_customer", parse_long_text("customer_id"))
+    known = customer_dim.select(F.col("customer_id").alias("_customer"),
+                                F.lit(True).alias("_known"))
+    matched = lines.join(known, "_customer", "left")
+    well_formed = matched.where(F.col("_customer").isNotNull())
+    return (well_formed.where(F.col("_known").isNotNull()).drop("_customer", "_known"),
+            well_formed.where(F.col("_known").isNull()).drop("_customer", "_known"))
+
+
 def customer_known_day(customer_master: DataFrame) -> DataFrame:
     """Each valid customer id with the UTC day of its earliest valid row."""
     return (valid_customers(customer_master)

@@ -127,3 +127,14 @@ def test_pending_table_mechanism_matches_one_pass(spark, scratch):
                    for r in late_customer_retry(outcomes).collect())
     assert fates == [("2", "matched", 2), ("3", "expired", 3), ("5", "expired", 3),
                      ("6", "matched", 1), ("8", "pending", 0)]
+
+
+def test_retry_pending_splits_known_and_waiting(spark):
+    from starloom.streaming.late_customers import retry_pending
+    cust = customers(spark, [(1, "1", "F", "26-35", "7", "A", "2", "0")])
+    new = feed(spark, [("1", "1", "P1", "1", "2020-03-01"), ("2", "2", "P1", "1", "2020-03-01"),
+                       ("3", "x", "P1", "1", "2020-03-01")])
+    waiting = feed(spark, [("4", "1", "P1", "1", "2020-02-28")]).withColumn("retries", F.lit(1))
+    matched, still = retry_pending(new, waiting, dims.build_customer_dim(cust))
+    assert sorted((r.order_id, r.retries) for r in matched.collect()) == [("1", 0), ("4", 2)]
+    assert [(r.order_id, r.retries) for r in still.collect()] == [("2", 0)]

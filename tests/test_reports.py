@@ -100,3 +100,10 @@ def test_average_is_per_line(spark):
            for r in analyses.avg_purchase_by_stay_gender(_wh(spark, rows)).collect()}
     assert out[(2, "F")] == Decimal("15.000000")
     assert out[(1, "F")] == Decimal("2.500000")
+
+
+def test_star_join_keeps_every_fact(spark):
+    from starloom.plans.star import star_join
+    wh = _wh(spark, [("1", "1", "P1", "1", "2020-03-03"), ("1", "1", "P1", "1", "2020-03-03")])
+    out = star_join(wh, ["customer_dim", "product_dim", "time_dim"]).collect()
+    assert len(out) == 2 and {r.gender for r in out} == {"F"}

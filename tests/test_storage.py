@@ -107,3 +107,14 @@ def test_narrowed_lookups_give_the_same_batch(spark, scratch):
         sorted(tuple(r) for r in jobs.stored_facts(plain).collect())
     assert sorted(tuple(r) for r in narrowed.rejects().collect())[0][:6] == \
         sorted(tuple(r) for r in plain.rejects().collect())[0][:6]
+
+
+def test_append_facts_continues_the_key(spark, scratch):
+    from starloom.plans.fact_load import append_facts
+    feeds = simple_feeds(spark, GOOD)
+    wh, _ = jobs.batch_fact_load(spark, feeds, scratch)
+    more = jobs.stored_facts(wh).drop("sales_id").withColumn("sale_year", F.lit(2020))
+    result = append_facts(wh, more, batch_id=1)
+    assert (result.facts_loaded, append_facts(wh, more, batch_id=1).skipped) == (2, True)
+    assert sorted(r.sales_id for r in jobs.stored_facts(wh).collect()) == [1, 2, 3, 4]
+    assert wh.rejects().count() == 1
