@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import dimensions as dims
 from starloom.operators.keys import assign_sales_id as _assign_ids
-from starloom.operators.quality import check_constraints, master_rejects as _master_rejects
+from starloom.operators.quality import check_constraints
 from starloom.plans import analyses
 from starloom.plans import jobs
 from starloom.plans.fact_load import DataLoadError, load_summary as _load_summary
@@ -62,8 +62,12 @@ def product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def master_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the master job (validation first, quarantine before any dimension
+    write) and return the quarantined rows as stored."""
     feeds = read_feeds(spark, data_dir)
-    return _master_rejects(feeds.customer_master, feeds.product_master)
+    wh = create_warehouse(spark, scratch_root(spark, "quarantine"))
+    _load_masters(wh, feeds.customer_master, feeds.product_master)
+    return wh.master_rejects().select("source", "row_no", "reason")
 
 
 # -- facts -------------------------------------------------------------------
@@ -73,7 +77,11 @@ def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).rejects
+    """Load the whole feed as one batch and return the reject table stored
+    beside the facts."""
+    feeds = read_feeds(spark, data_dir)
+    wh, _ = jobs.batch_fact_load(spark, feeds, scratch_root(spark, "rejects"))
+    return wh.rejects().drop("batch_id", "attempt")
 
 
 def assign_sales_id(spark: SparkSession, data_dir: str) -> DataFrame:
