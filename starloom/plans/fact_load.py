@@ -88,9 +88,9 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
     the stored customer dimension is too large to broadcast.
     """
     spark = wh.spark
-    if wh.is_logged(batch_id):
+    logged, last_batch, last_id = wh.batch_state(batch_id)
+    if logged:
         return BatchResult(batch_id, skipped=True)
-    last_batch, last_id = wh.last_batch()
     attempt = new_attempt()
 
     fresh = tag_lines(lines.select(*FEED_FIELDS, *(["line_tag"] if "line_tag" in lines.columns
@@ -147,9 +147,9 @@ def append_facts(wh: StoredWarehouse, facts: DataFrame, batch_id: int,
     as one all-or-nothing batch, numbering them after the highest committed
     ``sales_id``.  A batch already in the log is skipped."""
     spark = wh.spark
-    if wh.is_logged(batch_id):
+    logged, _, last_id = wh.batch_state(batch_id)
+    if logged:
         return BatchResult(batch_id, skipped=True)
-    _, last_id = wh.last_batch()
     attempt = new_attempt()
     staged_path = wh.batch_path("fact_staging", batch_id, attempt)
     facts.write.mode("errorifexists").parquet(staged_path)

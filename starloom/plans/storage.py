@@ -185,6 +185,15 @@ class StoredWarehouse:
         row = self.load_log().agg(F.max("batch_id"), F.max("last_sales_id")).first()
         return (-1 if row[0] is None else int(row[0]), 0 if row[1] is None else int(row[1]))
 
+    def batch_state(self, batch_id: int) -> tuple[bool, int, int]:
+        """In one read of the log: whether ``batch_id`` is logged, the highest
+        committed batch id (-1 if none) and the highest committed sales_id."""
+        row = self.load_log().agg(
+            F.max(F.col("batch_id") == F.lit(batch_id)), F.max("batch_id"),
+            F.max("last_sales_id")).first()
+        return (bool(row[0]), -1 if row[1] is None else int(row[1]),
+                0 if row[2] is None else int(row[2]))
+
     def is_logged(self, batch_id: int) -> bool:
         return not self._batch_table("load_log", LOAD_LOG) \
             .where(F.col("batch_id") == F.lit(batch_id)).isEmpty()

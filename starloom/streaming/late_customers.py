@@ -77,11 +77,17 @@ def daily_outcomes(feed: DataFrame, customer_dim: DataFrame, customer_master: Da
     """
     _, last_day = feed_day_range(feed)
     classified = classify_lines(feed, customer_dim, product_lookup, calendar)
+    # Lines without a parsed customer id get a per-line second join key, so
+    # they spread over partitions instead of meeting in one.
     known = customer_known_day(customer_master).select(
-        F.col("customer_id").alias("customer_id_value"), "known_day")
+        F.col("customer_id").alias("customer_id_value"), "known_day",
+        F.lit(0).cast("bigint").alias("_kspread"))
     landed = F.to_date("landed_at")
     last = F.lit(last_day)
-    lines = (classified.join(known, "customer_id_value", "left")
+    spread_key = F.when(F.col("customer_id_value").isNull(), F.col("line_tag")) \
+        .otherwise(F.lit(0).cast("bigint"))
+    lines = (classified.withColumn("_kspread", spread_key)
+             .join(known, ["customer_id_value", "_kspread"], "left")
              .withColumn("landed_day", landed))
     need = F.datediff(F.col("known_day"), F.col("landed_day"))
     waited = (F.col("reason").isNull() | (F.col("reason") != F.lit("bad_customer_id"))) & \
