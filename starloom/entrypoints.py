@@ -319,3 +319,63 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected feed lines per landing month and reason."""
     from starloom.operators.quality import reject_summary as _summary
     return _summary(_wh(spark, data_dir).rejects)
+
+
+# -- building blocks run over the whole feed ------------------------------------
+
+def _parsed_feed(spark: SparkSession, data_dir: str):
+    from starloom.functions.parsing import parse_long_text, parse_sale_date
+    from starloom.operators.enrich import tag_lines
+    from starloom.schemas import FEED_FIELDS
+    feeds = read_feeds(spark, data_dir)
+    tagged = tag_lines(feeds.txn_feed)
+    spread_key = F.when(F.col("product_id").isNull(), F.col("line_tag")) \
+        .otherwise(F.lit(0).cast("bigint"))
+    parsed = tagged.select(*FEED_FIELDS, "line_tag",
+                           parse_long_text("customer_id").alias("_customer"),
+                           parse_sale_date("sale_date").alias("_day"),
+                           spread_key.alias("_pspread"))
+    return feeds, parsed
+
+
+def join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines whose customer id names a customer of the dimension."""
+    from starloom.operators.enrich import join_customers as _join
+    feeds = read_feeds(spark, data_dir)
+    return _join(feeds.txn_feed, dims.build_customer_dim(feeds.customer_master))
+
+
+def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed line with its product's price, store and supplier (null for
+    products not in the lookup)."""
+    from starloom.operators.enrich import enrich_products as _enrich
+    from starloom.schemas import FEED_FIELDS
+    feeds, parsed = _parsed_feed(spark, data_dir)
+    out = _enrich(parsed, dims.build_product_lookup(feeds.product_master))
+    return out.select(*FEED_FIELDS, F.col("_price").alias("price"),
+                      F.col("_store").alias("store_id"), F.col("_supplier").alias("supplier_id"))
+
+
+def resolve_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed line with the calendar key of its sale date (null when the
+    date is malformed or outside the calendar)."""
+    from starloom.operators.enrich import resolve_date_key as _resolve
+    from starloom.schemas import FEED_FIELDS
+    _, parsed = _parsed_feed(spark, data_dir)
+    return _resolve(parsed, "_day").select(*FEED_FIELDS, "date_id")
+
+
+def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current product master: the last row of each product id."""
+    from starloom.operators.dedupe import dedupe_by_key as _dedupe
+    products = read_feeds(spark, data_dir).product_master
+    cols = [c for c in products.columns if c != "product_id"]
+    return _dedupe(products.where(F.col("product_id").isNotNull()), "product_id", "row_no",
+                   keep="last", columns=cols).select("row_no", "product_id", *[
+                       c for c in cols if c != "row_no"])
+
+
+def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales facts of 2020."""
+    from starloom.operators.olap import filter_period as _filter
+    return _filter(_wh(spark, data_dir).sales_fact, year=2020).drop("sale_year")

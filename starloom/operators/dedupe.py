@@ -21,7 +21,7 @@ def dedupe_by_key(df: DataFrame, key: str | Sequence[str], order: str,
     """
     keys = [key] if isinstance(key, str) else list(key)
     if columns is None:
-        columns = [c for c in df.columns if c not in keys and c != order]
+        columns = [c for c in df.columns if c not in keys]
     picker = F.min_by if keep == "first" else F.max_by
     if keep not in ("first", "last"):
         raise ValueError("keep must be 'first' or 'last'")
