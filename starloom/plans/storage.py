@@ -123,7 +123,7 @@ class StoredWarehouse:
         rows = self.spark.read.schema(T.StructType(
             schemas.MASTER_REJECTS.fields + [T.StructField("load", T.StringType())])
         ).parquet(self.path("master_rejects"))
-        return rows.join(F.broadcast(self.master_log().select("load")), "load", "left_semi")
+        return rows.join(self.master_log().select("load"), "load", "left_semi")
 
     def master_log(self) -> DataFrame:
         """One row per committed master load."""
@@ -134,6 +134,7 @@ class StoredWarehouse:
         rows = self.spark.read.schema(T.StructType(
             schemas.PRODUCT_LOOKUP.fields + [T.StructField("load", T.StringType())])
         ).parquet(self.path("product_lookup"))
+        # A single row: the id of the latest master load.
         latest = self.master_log().agg(F.max("load").alias("load"))
         return rows.join(F.broadcast(latest), "load", "left_semi").drop("load")
 
@@ -157,7 +158,8 @@ class StoredWarehouse:
 
     def _visible(self, name: str, schema: T.StructType, *extra: T.StructField) -> DataFrame:
         rows = self._batch_table(name, schema, *extra)
-        return rows.join(F.broadcast(self.committed()), ["batch_id", "attempt"], "left_semi")
+        # One row per committed batch; the planner broadcasts it once measured.
+        return rows.join(self.committed(), ["batch_id", "attempt"], "left_semi")
 
     def sales_fact(self) -> DataFrame:
         """Committed facts with ``sales_id``, ``sale_year`` and ``batch_id``."""
@@ -168,7 +170,7 @@ class StoredWarehouse:
         """Committed classified lines with their outcome."""
         full = T.StructType(list(LINES.fields) + _BATCH_KEYS)
         rows = self.spark.read.schema(full).parquet(self.path("lines"))
-        return rows.join(F.broadcast(self.committed()), ["batch_id", "attempt"], "left_semi")
+        return rows.join(self.committed(), ["batch_id", "attempt"], "left_semi")
 
     def rejects(self) -> DataFrame:
         """Committed rejected lines: the six feed fields and the reason."""
