@@ -32,3 +32,18 @@ def test_feed_scan_is_pruned(spark):
     assert feed_scans
     for line in feed_scans:
         assert "landed_at" not in line.split("ReadSchema")[-1]
+
+
+def test_year_reports_prune_stored_fact_partitions(spark, scratch):
+    from starloom.plans import jobs
+    from starloom.sources.feeds import read_feeds
+    wh, _ = jobs.batch_fact_load(spark, read_feeds(spark, data_dir("sf0.001")), scratch)
+    stored = wh.warehouse()
+    for report in (analyses.category_monthly_growth, analyses.daily_sales_spikes,
+                   analyses.revenue_rollup):
+        df = report(stored)
+        df.write.format("noop").mode("overwrite").save()
+        fact_scans = [line for line in _plan(df).splitlines()
+                      if "sales_fact" in line and "FileScan" in line]
+        assert fact_scans and all("sale_year" in line and "= 2020" in line.split(
+            "PartitionFilters")[1] for line in fact_scans)
