@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom import schemas
@@ -42,7 +42,8 @@ def load_master_dimensions(wh: StoredWarehouse, customer_master: DataFrame,
         if first:
             raise MasterDataError(f"{first[0]['source']} row {first[0]['row_no']}: "
                                   f"{first[0]['reason']}")
-    (rejects.withColumn("load", F.lit(load))
+    seen = Observation("master_rejects")
+    (rejects.withColumn("load", F.lit(load)).observe(seen, F.count(F.lit(1)).alias("n"))
      .write.mode("append").partitionBy("load").parquet(wh.path("master_rejects")))
 
     built = {
@@ -59,7 +60,8 @@ def load_master_dimensions(wh: StoredWarehouse, customer_master: DataFrame,
     (dims.build_product_lookup(product_master).withColumn("load", F.lit(load))
      .write.mode("append").partitionBy("load").parquet(wh.path("product_lookup")))
     stats = spark.createDataFrame([(
-        load, None, None, None, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+        load, customer_master.count(), product_master.count(), int(seen.get.get("n", 0)),
+        dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
     )], MASTER_LOG)
     stats.write.mode("append").partitionBy("load").parquet(wh.path("master_log"))
     return dimension_counts(wh)

@@ -79,6 +79,8 @@ def test_master_job_quarantines_before_writing(spark, scratch):
     assert counts["customer_dim"] == 1 and counts["time_dim"] == 4383
     assert [(r.source, r.row_no, r.reason) for r in wh.master_rejects().collect()] == [
         ("customer_master", 2, "bad_customer_id")]
+    log = wh.master_log().first()
+    assert (log.customer_rows, log.product_rows, log.rejected_rows) == (2, 6, 1)
 
 
 def test_constraint_check_counts_planted_violations(spark, scratch):
