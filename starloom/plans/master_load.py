@@ -10,6 +10,7 @@ reports may already have used, and a repeat delivery adds nothing.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -53,9 +54,15 @@ def load_master_dimensions(wh: StoredWarehouse, customer_master: DataFrame,
         "supplier_dim": dims.build_supplier_dim(product_master),
         "time_dim": dims.build_time_dim(spark, wh.calendar),
     }
-    for name, rows in built.items():
+    # The five writes are independent; submitted together they run as
+    # concurrent Spark jobs and share the executors instead of queueing.
+    def insert(item):
+        name, rows = item
         _, key = schemas.DIMENSIONS[name]
-        insert_if_absent(wh.dimension(name), rows, key, wh.path(name))
+        return insert_if_absent(wh.dimension(name), rows, key, wh.path(name))
+
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        list(pool.map(insert, built.items()))
 
     (dims.build_product_lookup(product_master).withColumn("load", F.lit(load))
      .write.mode("append").partitionBy("load").parquet(wh.path("product_lookup")))
