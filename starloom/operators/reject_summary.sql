@@ -1,5 +1,5 @@
 -- Rejected feed lines per UTC landing month and reason.
-SELECT strftime(timezone('UTC', landed_at), '%Y-%m') AS landing_month, reason,
+SELECT strftime(landed_at, '%Y-%m') AS landing_month, reason,
        CAST(count(*) AS BIGINT) AS lines
 FROM reject_rows
 GROUP BY landing_month, reason

@@ -13,7 +13,7 @@ waiting AS (
     FROM feed_lines l CROSS JOIN span s LEFT JOIN known k ON k.customer_id = l.cust
     WHERE l.cust IS NOT NULL
       AND (k.known_day IS NULL OR k.known_day > CAST(timezone('UTC', l.landed_at) AS DATE)))
-SELECT landed_at, order_id, customer_id, product_id, quantity, sale_date,
+SELECT timezone('UTC', landed_at) AS landed_at, order_id, customer_id, product_id, quantity, sale_date,
        CASE WHEN known_day IS NOT NULL AND known_day - d0 <= 3 AND known_day <= last_day
                  THEN 'matched'
             WHEN d0 + 3 <= last_day THEN 'expired'
