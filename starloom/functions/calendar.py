@@ -75,3 +75,9 @@ def half_year(month) -> Column:
 def year_of_key(key) -> Column:
     """Year of a ``yyyyMMdd`` key without a calendar lookup."""
     return (_col(key) / 10000).cast("int")
+
+
+def utc_day(ts) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone:
+    whole days since the epoch, counted from the instant itself."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

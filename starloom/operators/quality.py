@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.calendar import utc_day
 from starloom.functions.parsing import parse_decimal_text, parse_int_text
 from starloom.operators.dimensions import parsed_customer_master
 from starloom.schemas import LENGTH_LIMITS
@@ -111,7 +112,7 @@ def constraint_rules() -> list[str]:
 def reject_summary(rejects: DataFrame) -> DataFrame:
     """Rejected feed lines per landing month (UTC, ``yyyy-MM``) and reason,
     to watch the quality of the feed over time."""
-    return (rejects.groupBy(F.date_format("landed_at", "yyyy-MM").alias("landing_month"),
+    return (rejects.groupBy(F.date_format(utc_day("landed_at"), "yyyy-MM").alias("landing_month"),
                             "reason")
             .agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
             .orderBy("landing_month", "reason"))

@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import Calendar
+from starloom.functions.calendar import Calendar, utc_day
 from starloom.operators.dimensions import valid_customers
 from starloom.functions.parsing import parse_long_text
 from starloom.operators.enrich import classify_lines
@@ -56,12 +56,12 @@ def customer_known_day(customer_master: DataFrame) -> DataFrame:
     """Each valid customer id with the UTC day of its earliest valid row."""
     return (valid_customers(customer_master)
             .groupBy("customer_id")
-            .agg(F.to_date(F.min("landed_at")).alias("known_day")))
+            .agg(utc_day(F.min("landed_at")).alias("known_day")))
 
 
 def feed_day_range(feed: DataFrame) -> tuple[dt.date, dt.date]:
     """First and last UTC landing day of the feed (two scalars)."""
-    row = feed.agg(F.to_date(F.min("landed_at")), F.to_date(F.max("landed_at"))).first()
+    row = feed.agg(utc_day(F.min("landed_at")), utc_day(F.max("landed_at"))).first()
     return row[0], row[1]
 
 
@@ -82,7 +82,7 @@ def daily_outcomes(feed: DataFrame, customer_dim: DataFrame, customer_master: Da
     known = customer_known_day(customer_master).select(
         F.col("customer_id").alias("customer_id_value"), "known_day",
         F.lit(0).cast("bigint").alias("_kspread"))
-    landed = F.to_date("landed_at")
+    landed = utc_day("landed_at")
     last = F.lit(last_day)
     spread_key = F.when(F.col("customer_id_value").isNull(), F.col("line_tag")) \
         .otherwise(F.lit(0).cast("bigint"))

@@ -138,3 +138,21 @@ def test_retry_pending_splits_known_and_waiting(spark):
     matched, still = retry_pending(new, waiting, dims.build_customer_dim(cust))
     assert sorted((r.order_id, r.retries) for r in matched.collect()) == [("1", 0), ("4", 2)]
     assert [(r.order_id, r.retries) for r in still.collect()] == [("2", 0)]
+
+
+def test_days_do_not_depend_on_the_session_time_zone(spark):
+    feeds = read_feeds(spark, data_dir("sf0.001"))
+    cdim = dims.build_customer_dim(feeds.customer_master)
+    lookup = dims.build_product_lookup(feeds.product_master)
+
+    def log():
+        outcomes = daily_outcomes(feeds.txn_feed, cdim, feeds.customer_master, lookup)
+        first, last = feed_day_range(feeds.txn_feed)
+        return [tuple(r) for r in daily_batch_load_log(spark, outcomes, first, last).collect()]
+
+    in_utc = log()
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert log() == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
