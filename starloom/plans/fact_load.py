@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -124,11 +125,8 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
         if bad:
             raise DataLoadError(f"batch {batch_id}: a line would be rejected as {bad[0][0]}")
 
-    _write_facts(wh, facts_of(staged.where(F.col("outcome") == "fact"), keep_tag=True),
-                 batch_id, attempt, last_id, folder_bytes(spark, staged_path + "/outcome=fact"))
-
     is_fact = F.col("outcome") == "fact"
-    stats = staged.agg(
+    summary = staged.agg(
         F.count_if(F.col("is_new")).cast("bigint").alias("lines_read"),
         F.count_if(is_fact).cast("bigint").alias("facts_loaded"),
         F.count_if(F.col("outcome") == "reject").cast("bigint").alias("lines_rejected"),
@@ -137,7 +135,16 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
         .cast("bigint").alias("total_quantity"),
         F.coalesce(F.sum(F.when(is_fact, F.col("total_sales_amount"))), F.lit(0))
         .cast("decimal(20,2)").alias("total_amount"),
-    ).first()
+    )
+    # Both read only the frozen staged lines, so they run as concurrent jobs;
+    # either failing raises here, before the log row.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        written = pool.submit(
+            _write_facts, wh, facts_of(staged.where(is_fact), keep_tag=True), batch_id,
+            attempt, last_id, folder_bytes(spark, staged_path + "/outcome=fact"))
+        counted = pool.submit(summary.first)
+        written.result()
+        stats = counted.result()
     return _log_batch(wh, batch_id, attempt, last_id, stats, batch_day, before_log)
 
 
