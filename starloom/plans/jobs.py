@@ -53,12 +53,11 @@ def incremental_fact_load(spark: SparkSession, feeds: RawFeeds, root: str,
                           split_at: dt.datetime = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc),
                           calendar: Calendar = Calendar()) -> StoredWarehouse:
     """Two successive loads into one warehouse: lines landed before
-    ``split_at``, then the rest.  The second load continues the key; running
-    it again is skipped because it is already logged."""
+    ``split_at``, then the rest.  The second load continues the key; calling
+    the function again on the same root adds nothing, as both loads are
+    already logged."""
     wh = setup_warehouse(spark, feeds, root, calendar)
     cut = F.lit(split_at)
     commit_batch(wh, feeds.txn_feed.where(F.col("landed_at") < cut), batch_id=0)
-    later = feeds.txn_feed.where(F.col("landed_at") >= cut)
-    commit_batch(wh, later, batch_id=1)
-    commit_batch(wh, later, batch_id=1)
+    commit_batch(wh, feeds.txn_feed.where(F.col("landed_at") >= cut), batch_id=1)
     return wh

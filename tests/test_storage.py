@@ -120,3 +120,15 @@ def test_append_facts_continues_the_key(spark, scratch):
     assert (result.facts_loaded, append_facts(wh, more, batch_id=1).skipped) == (2, True)
     assert sorted(r.sales_id for r in jobs.stored_facts(wh).collect()) == [1, 2, 3, 4]
     assert wh.rejects().count() == 1
+
+
+def test_incremental_loads_continue_the_key_and_repeat_adds_nothing(spark, scratch):
+    import datetime as dt
+    early = ("1", "1", "P1", "1", "2019-12-30", dt.datetime(2019, 12, 31, 10, 0))
+    late = ("2", "2", "P2", "2", "2020-01-02", dt.datetime(2020, 1, 2, 10, 0))
+    feeds = simple_feeds(spark, [late, early])
+    wh = jobs.incremental_fact_load(spark, feeds, scratch)
+    jobs.incremental_fact_load(spark, feeds, scratch)
+    got = sorted((r.sales_id, r.order_id) for r in jobs.stored_facts(wh).collect())
+    assert got == [(1, 1), (2, 2)]
+    assert wh.load_log().count() == 2
