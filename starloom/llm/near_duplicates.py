@@ -132,3 +132,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.col("id").alias(id_col), "n_shingles",
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
         (F.col("id") == F.coalesce("component", "id")).alias("kept"))
+
+
+def keep_distinct(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group the smallest id stays.
+
+    Rows that repeat an id are one document and stay together, as do rows with a null id."""
+    copies = near_duplicate_groups(docs, id_col, text_col).where("NOT kept").select(id_col).distinct()
+    return join_counted(docs, stored(copies, "copies"), id_col, "left_anti")

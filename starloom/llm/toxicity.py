@@ -21,7 +21,9 @@ from starloom.llm.words import Words, find_words, mix, text_slices
 
 GRAM_ROWS = 1 << 16
 #: Words get vectors of their own if so many training texts have them.
-KNOWN_TEXTS = 3
+KNOWN_TEXTS = 8
+#: Share of words and character runs that are left out at random in training.
+DROPPED = 0.5
 WIDTH, HIDDEN = 12, 12
 GRAM = 4
 WINDOW, STRIDE = 48, 36
@@ -204,12 +206,34 @@ def _subset(known: Vocabulary, rows: np.ndarray) -> tuple[Vocabulary, np.ndarray
     return Vocabulary(again, known.word_row[used], grams, ends), at
 
 
-def train(texts: list[str], labels: np.ndarray, steps: int = 900, batch: int = 96, seed: int = 5) -> Network:
+def _telling_words(words: Words, known: Vocabulary, labels: np.ndarray) -> np.ndarray:
+    """For each word, how surely one of its character runs is commoner in toxic texts (a z-score)."""
+    text = np.repeat(np.arange(len(labels)), np.diff(words.first))
+    pair = np.unique(text * len(known.word_row) + known.inverse)
+    text, word = np.divmod(pair, len(known.word_row))
+    count = np.diff(known.gram_at)[word]
+    at = np.cumsum(count) - count
+    grams = known.gram_row[np.repeat(known.gram_at[word] - at, count) + np.arange(count.sum())]
+    text, grams = np.divmod(np.unique(np.repeat(text, count) * GRAM_ROWS + grams), GRAM_ROWS)
+    n = np.bincount(labels, minlength=2)
+    has = [np.bincount(grams[labels[text] == k], minlength=GRAM_ROWS) for k in (0, 1)]
+    share = (has[0] + has[1] + 1) / (n.sum() + 2)
+    z = (has[1] / n[1] - has[0] / n[0]) / np.sqrt(share * (1 - share) * (1 / n[0] + 1 / n[1]))
+    return np.maximum.reduceat(z[known.gram_row], known.gram_at[:-1])[known.inverse]
+
+
+def _thinned(known: Vocabulary, rng: np.random.Generator) -> Vocabulary:
+    """Some words and character runs replaced by row 0, so that none is learnt by heart."""
+    return Vocabulary(known.inverse, np.where(rng.random(len(known.word_row)) < DROPPED, 0, known.word_row),
+                      np.where(rng.random(len(known.gram_row)) < DROPPED, 0, known.gram_row), known.gram_at)
+
+
+def train(texts: list[str], labels: np.ndarray, steps: int = 240, batch: int = 96, seed: int = 5) -> Network:
     """Fit a network to labelled texts.
 
     Only whole texts are labelled, so the windows that make a text toxic have to be
-    found: at first all windows of toxic texts count as toxic, later only those that
-    the network itself finds worst.
+    found: at first those with the character runs most typical of toxic texts, later
+    those that the network itself finds worst.
     """
     rng = np.random.default_rng(seed)
     column = pa.array(texts, pa.large_string())
@@ -220,28 +244,33 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 900, batch: int = 9
     at, text = windows(words)
     if not len(at) or not labels.any() or labels.all():
         return network
-    at = np.where(at >= 0, known.inverse[at], -1)
     toxic = np.flatnonzero(labels[text] == 1)
     clean = np.flatnonzero(labels[text] == 0)
-    chosen, past = toxic, {k: np.zeros_like(v) for k, v in network.weights.items()}
+    telling = np.append(_telling_words(words, known, labels), -np.inf)[at].max(axis=1)
+    at = np.where(at >= 0, known.inverse[at], -1)
+    most = np.full(len(texts), -np.inf)
+    np.maximum.at(most, text, telling)
+    chosen, past = toxic[telling[toxic] >= .7 * most[text[toxic]]], {k: np.zeros_like(v) for k, v in network.weights.items()}
     for step in range(steps):
-        if step >= steps // 3 and step % (steps // 9) == 0:
+        if step >= steps // 3 and step % (steps // 6) == 0:
             vectors = network.inputs(known)
             logits = np.concatenate([network.forward(vectors, at[toxic[k:k + 2048]]) for k in range(0, len(toxic), 2048)])
             worst = np.full(len(texts), -np.inf)
             np.maximum.at(worst, text[toxic], logits)
             chosen = toxic[(logits == worst[text[toxic]]) | (logits > 1)]
-            logits = np.concatenate([network.forward(vectors, at[clean[k:k + 2048]]) for k in range(0, len(clean), 2048)])
-            hard = clean[np.argsort(-logits)[:max(64, len(clean) // 50)]]
+            pool = rng.permutation(clean)[:8192]
+            logits = np.concatenate([network.forward(vectors, at[pool[k:k + 2048]]) for k in range(0, len(pool), 2048)])
+            hard = pool[np.argsort(-logits)[:max(64, len(pool) // 20)]]
         mixed = [rng.choice(chosen, batch // 3), rng.choice(clean, batch // 3),
                  rng.choice(clean if step < steps // 3 else hard, batch // 3)]
         rows = np.concatenate(mixed)
         part, numbers = _subset(known, at[rows])
+        part = _thinned(part, rng)
         grads = network.gradient(part, network.inputs(part), numbers, labels[text[rows]].astype(np.float32))
         for name, grad in grads.items():
-            rows, grad = grad if isinstance(grad, tuple) else (slice(None), grad)
-            past[name][rows] += grad * grad
-            network.weights[name][rows] -= (.1 * grad / (np.sqrt(past[name][rows]) + 1e-7)).astype(np.float32)
+            touched, grad = grad if isinstance(grad, tuple) else (slice(None), grad)
+            past[name][touched] += grad * grad
+            network.weights[name][touched] -= (.1 * grad / (np.sqrt(past[name][touched]) + 1e-7)).astype(np.float32)
     network.shift = _best_shift(network.score(words), labels)
     return network
 
