@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on.  UTC keeps landed_at days stable, AQE re-plans
@@ -36,8 +38,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs cut long lineages with reliable checkpoints, which must live on storage
     every executor can reach.  The folder comes from the session
-    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``); it is never
-    invented here, because a machine-local folder breaks on a cluster.
+    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).  Only a local
+    session that names none gets a new temporary one; on a cluster, where a
+    machine-local folder would break, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +49,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and sc.master.split("[")[0] == "local":
+        configured = tempfile.mkdtemp(prefix="starloom-")
     if not configured:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir to a shared location")
