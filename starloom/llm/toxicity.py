@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.words import Words, find_words, mix, text_slices
+from starloom.llm.words import Words, find_words, join_words, mix, text_slices
 
 GRAM_ROWS = 1 << 16
 #: Words get vectors of their own if so many training texts have them.
@@ -27,8 +27,8 @@ DROPPED = 0.5
 WIDTH, HIDDEN = 12, 12
 GRAM = 4
 WINDOW, STRIDE = 48, 36
-#: Texts for training, at most, of each label.
-TRAIN_TOXIC, TRAIN_CLEAN = 1000, 4000
+#: Texts for training, at most, of each label, and the bytes that one may have.
+TRAIN_TOXIC, TRAIN_CLEAN, TRAIN_BYTES = 700, 1800, 10_000
 #: A text is called toxic from this score on.
 THRESHOLD = 0.3
 
@@ -213,10 +213,10 @@ def _telling_words(words: Words, known: Vocabulary, labels: np.ndarray) -> np.nd
     text, word = np.divmod(pair, len(known.word_row))
     count = np.diff(known.gram_at)[word]
     at = np.cumsum(count) - count
-    grams = known.gram_row[np.repeat(known.gram_at[word] - at, count) + np.arange(count.sum())]
-    text, grams = np.divmod(np.unique(np.repeat(text, count) * GRAM_ROWS + grams), GRAM_ROWS)
-    n = np.bincount(labels, minlength=2)
-    has = [np.bincount(grams[labels[text] == k], minlength=GRAM_ROWS) for k in (0, 1)]
+    n, has = np.bincount(labels, minlength=2), np.zeros((2, GRAM_ROWS))
+    for k, (a, b) in enumerate(zip(np.searchsorted(text, np.arange(len(labels))), np.searchsorted(text, np.arange(1, len(labels) + 1)))):
+        runs = known.gram_row[np.repeat(known.gram_at[word[a:b]] - at[a:b] + at[a:a + 1], count[a:b]) + np.arange(count[a:b].sum())]
+        has[labels[k], np.unique(runs)] += 1
     share = (has[0] + has[1] + 1) / (n.sum() + 2)
     z = (has[1] / n[1] - has[0] / n[0]) / np.sqrt(share * (1 - share) * (1 / n[0] + 1 / n[1]))
     return np.maximum.reduceat(z[known.gram_row], known.gram_at[:-1])[known.inverse]
@@ -236,9 +236,8 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 240, batch: int = 9
     those that the network itself finds worst.
     """
     rng = np.random.default_rng(seed)
-    column = pa.array(texts, pa.large_string())
-    (_, data, text_at), = text_slices(column, limit=1 << 40) if len(texts) else [(0, np.zeros(0, np.uint8), np.zeros(1, int))]
-    words = find_words(data, text_at, fold_case=True)
+    words = join_words([find_words(data, text_at, fold_case=True)
+                        for _, data, text_at in text_slices(pa.array(texts, pa.string()), limit=1 << 19)])
     network = Network(lexicon(words), seed)
     known = vocabulary(words, network.known)
     at, text = windows(words)
@@ -293,7 +292,7 @@ def fit(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, id_co
 
     ``labels`` has the id and ``toxic`` (0 or 1); ``allowed`` is a condition on its rows.  Of each label a
     bounded number of documents (``TRAIN_TOXIC``, ``TRAIN_CLEAN``) is taken in the order of a
-    hash of their ids; only these reach the driver.
+    hash of their ids; only these reach the driver, without texts over ``TRAIN_BYTES``.
     """
     usable = labels.select(F.col(id_col).alias("label_id"), "toxic").where("label_id IS NOT NULL AND toxic IN (0, 1)")
     if allowed is not None:
@@ -302,7 +301,7 @@ def fit(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, id_co
     some = [usable.where(F.col("toxic") == value).orderBy(F.xxhash64("label_id"), "label_id").limit(most)
             for value, most in ((1, TRAIN_TOXIC), (0, TRAIN_CLEAN))]
     rows = docs.select(F.col(id_col).alias("label_id"), F.col(text_col).alias("text")) \
-        .join(F.broadcast(some[0].union(some[1])), "label_id").select("label_id", "text", "toxic").collect()
+        .where(F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAIN_BYTES).join(F.broadcast(some[0].union(some[1])), "label_id").select("label_id", "text", "toxic").collect()
     rows.sort(key=lambda r: (r["label_id"], r["text"] or ""))
     return train([r["text"] or "" for r in rows], np.array([r["toxic"] for r in rows], dtype=int))
 

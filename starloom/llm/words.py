@@ -106,6 +106,19 @@ def find_words(data: np.ndarray, text_at: np.ndarray, separators: bytes = SPACES
     return Words(data, text_at, start, end, hashes, np.searchsorted(start, text_at))
 
 
+def join_words(parts: list[Words]) -> Words:
+    """The words of several slices as those of one."""
+    empty = np.zeros(0, dtype=np.int64)
+    bytes_before = np.cumsum([0, *(len(p.data) for p in parts)])
+    words_before = np.cumsum([0, *(len(p.hash) for p in parts)])
+    shifted = lambda name, before, end: np.concatenate([empty, *(getattr(p, name)[:end] + n for p, n in zip(parts, before))])
+    return Words(np.concatenate([np.zeros(0, np.uint8), *(p.data for p in parts)]),
+                 np.append(shifted("text_at", bytes_before, -1), bytes_before[-1]),
+                 shifted("start", bytes_before, None), shifted("end", bytes_before, None),
+                 np.concatenate([np.zeros(0, np.uint64), *(p.hash for p in parts)]),
+                 np.append(shifted("first", words_before, -1), words_before[-1]))
+
+
 def shingle_hashes(words: Words, size: int) -> Iterator[np.ndarray]:
     """For each text the distinct hashes, sorted, of all runs of ``size`` words.
 
