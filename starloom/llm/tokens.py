@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.words import find_words, text_slices
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 
 class _WordIds:
@@ -27,9 +28,9 @@ class _WordIds:
         self.clear()
 
     def clear(self) -> None:
-        self.known, self.ids, self.used = {}, np.zeros(1 << 16, dtype=np.uint32), 1
-        self.ids[0] = self.end_id
-        self.start, self.length = [0], [1]
+        self.known: dict[int, int] = {}
+        self.ids = np.array([self.end_id], dtype=np.uint32)  # those of word 0, then of word 1, ...
+        self.at = np.array([0, 1])                           # where each word's ids begin, and the end
 
     def look_up(self, hashes: np.ndarray, texts: Callable[[int], str]) -> np.ndarray:
         """Numbers of the words; ``texts`` gives the text of the i-th hash."""
@@ -37,15 +38,12 @@ class _WordIds:
             self.clear()
         keys, known = hashes.tolist(), self.known
         new = [i for i, key in enumerate(keys) if key not in known]
-        for i, code in zip(new, self.tokenizer.encode_batch_fast([texts(i) for i in new], add_special_tokens=False)):
-            ids = code.ids
-            if self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(ids), dtype=np.uint32)])
-            self.ids[self.used:self.used + len(ids)] = ids
-            known[keys[i]] = len(self.start)
-            self.start.append(self.used)
-            self.length.append(len(ids))
-            self.used += len(ids)
+        if new:
+            codes = self.tokenizer.encode_batch_fast([texts(i) for i in new], add_special_tokens=False)
+            ids = [code.ids for code in codes]
+            known.update(zip((keys[i] for i in new), range(len(self.at) - 1, len(self.at) - 1 + len(new))))
+            self.at = np.concatenate([self.at, self.at[-1] + np.cumsum([len(x) for x in ids])])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
         return np.fromiter((known[key] for key in keys), dtype=np.int64, count=len(keys))
 
 
@@ -61,10 +59,10 @@ def _pieces(path: str, end_id: int, longest: int) -> Callable[[Iterator[pa.Recor
                     distinct, lambda i: raw[words.start[first[i]]:words.end[first[i]]].decode("utf-8", "replace"))
                 # each text's words, then the end id, which is word number 0
                 order = np.insert(numbers[inverse], words.first[1:], 0)
-                start, length = np.array(vocabulary.start), np.array(vocabulary.length)
-                sizes = length[order]
+                start = vocabulary.at[order]
+                sizes = vocabulary.at[order + 1] - start
                 upto = np.concatenate(([0], np.cumsum(sizes)))
-                ids = vocabulary.ids[np.repeat(start[order] - upto[:-1], sizes) + np.arange(upto[-1])]
+                ids = vocabulary.ids[np.repeat(start - upto[:-1], sizes) + np.arange(upto[-1])]
                 borders = upto[words.first + np.arange(len(words.first))]
                 out = [(row + k, a - lo, min(longest, hi - a), ids[a:min(a + longest, hi)].astype("<u4").tobytes(), hi - lo)
                        for k, (lo, hi) in enumerate(zip(borders[:-1].tolist(), borders[1:].tolist()))

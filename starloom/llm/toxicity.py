@@ -188,10 +188,10 @@ class Network:
         known = vocabulary(words, self.known)
         at, text = windows(words)
         vectors, logits = self.inputs(known), np.full(len(words.first) - 1, -np.inf)
-        for k in range(0, len(at), 2048):
-            rows = at[k:k + 2048]
+        for k in range(0, len(at), 1024):
+            rows = at[k:k + 1024]
             part = self.forward(vectors, np.where(rows >= 0, known.inverse[rows], -1))
-            np.maximum.at(logits, text[k:k + 2048], part)
+            np.maximum.at(logits, text[k:k + 1024], part)
         return np.where(np.isfinite(logits), _sigmoid(logits + self.shift), 0.0)
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 
