@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
-from starloom.llm.stored import join_counted, stored
+from starloom.llm.stored import bound_batches, join_counted, stored
 from starloom.llm.words import find_words, mix, shingle_hashes, text_slices
 
 SHINGLE_WORDS = 5
@@ -111,6 +111,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     stay alone.  Ids must be whole numbers; rows that repeat an id belong together,
     and rows with a null id keep a null component.  Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     sketches = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
         _sketches, "id long, n_shingles long, sum_key long, xor_key long, bands array<long>"), "sketches")
     set_key = ["sum_key", "xor_key", "n_shingles"]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.stored import join_counted, stored
+from starloom.llm.stored import bound_batches, join_counted, stored
 from starloom.llm.words import Words, find_words, mix, text_slices
 
 GRAM_BYTES = 3
@@ -124,6 +124,7 @@ def gram_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     Every text of ``docs`` is counted; ``trusted_ids`` has the ids of trusted ones.  Only
     the sums, one row per bucket, reach the driver.
     """
+    bound_batches(docs.sparkSession)
     flags = trusted_ids.select(F.col(id_col).alias("trusted_id")).where("trusted_id IS NOT NULL").distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marked = join_counted(texts, stored(flags, "trusted"), F.col("id") == F.col("trusted_id"), "left") \

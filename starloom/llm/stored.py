@@ -11,6 +11,15 @@ from pyspark.sql import functions as F
 from starloom.session import checkpoint_dir
 
 BROADCAST_ROWS = 200_000
+#: Rows and bytes that go to a Python worker at once.
+BATCH_ROWS, BATCH_BYTES = 1000, 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Keep Python workers' memory bounded however long the texts are: the session's
+    usual ten thousand rows at once could hold gigabytes."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

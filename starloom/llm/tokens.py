@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.stored import bound_batches
 from starloom.llm.words import find_words, text_slices
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 class _WordIds:
@@ -83,6 +84,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int = 2048, end_
     (unsigned 32-bit little-endian) and ``doc_tokens``.  Each text ends with
     ``end_id``, so a null or empty one gives one piece of one id.
     """
+    bound_batches(docs.sparkSession)
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
         .mapInArrow(_pieces(tokenizer_path, end_id, longest),
                     "id long, start long, length long, ids binary, doc_tokens long") \

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.stored import bound_batches
 from starloom.llm.words import Words, find_words, join_words, mix, text_slices
 
 GRAM_ROWS = 1 << 16
@@ -294,6 +295,7 @@ def fit(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, id_co
     bounded number of documents (``TRAIN_TOXIC``, ``TRAIN_CLEAN``) is taken in the order of a
     hash of their ids; only these reach the driver, without texts over ``TRAIN_BYTES``.
     """
+    bound_batches(docs.sparkSession)
     usable = labels.select(F.col(id_col).alias("label_id"), "toxic").where("label_id IS NOT NULL AND toxic IN (0, 1)")
     if allowed is not None:
         usable = labels.where(allowed).select(F.col(id_col).alias("label_id"), "toxic") \

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.stored import bound_batches
+
 VERSION = "WARC/1.1"
 _BETWEEN = f"\r\n\r\n{VERSION}\r\n"
 _ANCHORS = ("response", "revisit")
@@ -138,6 +140,7 @@ def read_warc(spark: SparkSession, path: str, keep_payload: bool = True) -> Data
     headers state.  ``keep_payload=False`` leaves the payload itself null, for jobs that
     need only headers and digests.
     """
+    bound_batches(spark)
     text = pa.string()
     schema = pa.schema([
         ("record_id", text), ("record_type", text), ("target_uri", text), ("record_date", text),
