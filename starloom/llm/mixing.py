@@ -77,9 +77,9 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
         F.ceil(F.col("docs") / SLICE_ROWS).alias("slices")), "targets")
 
     # The seeded order is that of a hash; find the last hash that still fits, slice by slice.
-    place = F.xxhash64(F.lit(seed), "whole", F.col(id_col))
-    slim = join_counted(rows.select(id_col, F.xxhash64(*names).alias("leaf"), "mix_tokens"), targets, "leaf", "inner") \
-        .withColumn("place", place) \
+    place = lambda whole: F.xxhash64(F.lit(seed), whole, F.col(id_col))
+    slim = join_counted(rows.select(F.col(id_col), F.xxhash64(*names).alias("leaf"), "mix_tokens"), targets, "leaf", "inner") \
+        .withColumn("place", place("whole")) \
         .withColumn("slice", F.floor((F.col("place") / 2.0 ** 64 + 0.5) * F.col("slices")))
     slim = stored(slim.select("leaf", "part", "slice", "place", "mix_tokens"), "places")
     upto = Window.partitionBy("leaf").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -88,8 +88,9 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     inside = Window.partitionBy("leaf", "slice").orderBy("place")  # equal places are summed together
     last = slim.withColumn("sum", F.sum("mix_tokens").over(inside)).join(slices, ["leaf", "slice"]) \
         .where(F.col("base") + F.col("sum") <= F.col("part")).groupBy("leaf").agg(F.max("place").alias("last"))
-    cuts = stored(targets.join(last, "leaf", "left").select("leaf", "whole", "last"), "cuts")
-    more = F.coalesce((place <= F.col("last")).cast("int"), F.lit(0))
-    return join_counted(rows.withColumn("leaf", F.xxhash64(*names)), cuts, "leaf", "inner") \
-        .withColumn("mix_copies", (F.col("whole") + more).cast("int")).where("mix_copies > 0") \
+    cuts = stored(targets.join(last, "leaf", "left")
+                  .select(F.col("leaf").alias("mix_leaf"), F.col("whole").alias("mix_whole"), F.col("last").alias("mix_last")), "cuts")
+    more = F.coalesce((place("mix_whole") <= F.col("mix_last")).cast("int"), F.lit(0))
+    return join_counted(rows.withColumn("mix_leaf", F.xxhash64(*names)), cuts, "mix_leaf", "inner") \
+        .withColumn("mix_copies", (F.col("mix_whole") + more).cast("int")).where("mix_copies > 0") \
         .select(*docs.columns, "mix_copies", "mix_tokens")

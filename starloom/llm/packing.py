@@ -79,18 +79,18 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -> DataF
         "length long, first long, pieces long, each long, first_sequence long, first_offset long")
     chunks = spark.createDataFrame([(n, -(-c // CHUNK_ROWS)) for n, c in counts.items()],
                                    "length long, chunks long")
-    dealt = pieces.join(F.broadcast(chunks), "length") \
-        .withColumn("chunk", F.pmod(F.xxhash64(*order), "chunks")).drop("chunks")
+    # All columns travel in one, so that none clashes with those used here.
+    dealt = pieces.select("length", F.struct(*order).alias("key"), F.struct("*").alias("piece")) \
+        .join(F.broadcast(chunks), "length").withColumn("chunk", F.pmod(F.xxhash64("key"), "chunks")).drop("chunks")
     before = Window.partitionBy("length").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     bases = dealt.groupBy("length", "chunk").count() \
         .select("length", "chunk", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
-    number = F.row_number().over(Window.partitionBy("length", "chunk").orderBy(*order)) - 1
+    number = F.row_number().over(Window.partitionBy("length", "chunk").orderBy("key")) - 1
     numbered = dealt.withColumn("number", number).join(bases, ["length", "chunk"]) \
-        .withColumn("number", F.col("number") + F.col("base")).drop("chunk", "base")
+        .select("length", "piece", (F.col("number") + F.col("base")).alias("number"))
     inside = (numbered.length == places.length) & (numbered.number >= places["first"]) \
         & (numbered.number < places["first"] + places.pieces)
     nth = F.col("number") - F.col("first")
     return numbered.join(F.broadcast(places), inside).select(
-        *[numbered[c] for c in pieces.columns],
-        (F.col("first_sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
+        "piece.*", (F.col("first_sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
         (F.col("first_offset") + nth % F.col("each") * numbered.length).alias("offset"))

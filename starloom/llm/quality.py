@@ -157,15 +157,15 @@ def score_threshold(scored: DataFrame, labels: DataFrame) -> float:
     step = F.floor(F.col("ratio") / STEP).alias("step")
     rows = scored.join(labels.where("quality IS NOT NULL"), "id").groupBy(step) \
         .agg(F.sum((F.col("quality") == 1).cast("long")), F.sum((F.col("quality") != 1).cast("long"))).collect()
-    good, best, gain, lost = sum(r[1] for r in rows), -float("inf"), 0, 0
-    most = 0
-    for at, kept, rejected in sorted(rows):
+    rows, good = sorted(rows), sum(r[1] for r in rows)
+    threshold, gain, lost, most = -float("inf"), 0, 0, 0
+    for (at, kept, rejected), after in zip(rows, [*rows[1:], None]):
         lost, gain = lost + kept, gain + rejected
         if lost > LOST * good:
             break
-        if gain - lost > most:
-            most, best = gain - lost, (at + 1) * STEP
-    return best
+        if gain - lost > most:  # halfway to the next score that occurs
+            most, threshold = gain - lost, (at + 1 + (after[0] if after else at + 1)) / 2 * STEP
+    return threshold
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
