@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--data", required=True)
     b.add_argument("--warehouse", required=True)
     b.add_argument("--strict", action="store_true", help="stop on the first data error")
+    b.add_argument("--delivery", default="batch", help="name of this delivery; each is loaded once")
     s = sub.add_parser("stream-load")
     s.add_argument("--data", required=True, help="folder with the two masters")
     s.add_argument("--landing", required=True)
@@ -52,7 +53,8 @@ def main(argv: list[str] | None = None) -> None:
         from starloom.plans import jobs
         from starloom.sources.feeds import read_feeds
         _, result = jobs.batch_fact_load(spark, read_feeds(spark, args.data), args.warehouse,
-                                         on_error="fail" if args.strict else "quarantine")
+                                         on_error="fail" if args.strict else "quarantine",
+                                         delivery=args.delivery)
         print(result)
     elif args.command == "stream-load":
         from starloom.plans import jobs

@@ -145,6 +145,18 @@ def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stored_facts(wh)
 
 
+def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load three successive deliveries, cut at 2018 and 2021, into one warehouse."""
+    cuts = [dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc) for year in (2018, 2021)]
+    return jobs.stored_facts(jobs.load_deliveries(
+        spark, read_feeds(spark, data_dir), scratch_root(spark, "deliveries"), cuts))
+
+
+def master_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product master rows that set or changed a price, store or supplier."""
+    return dims.product_changes(read_feeds(spark, data_dir).product_master)
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = read_feeds(spark, data_dir)
     wh, _ = jobs.batch_fact_load(spark, feeds, scratch_root(spark, "summary"))

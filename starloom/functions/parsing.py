@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text: optional surrounding ASCII spaces, optional sign, ASCII digits.
-INT_TEXT = r"^ *[+-]?[0-9]+ *$"
+INT_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # Plain decimal text: as above, with at most one decimal point and >= 1 digit.
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$"
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *\z"
 # Sale date text: four-digit year, one- or two-digit month and day, '-' between.
-SALE_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+SALE_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 SALE_DATE_FORMAT = "yyyy-M-d"
 
 
@@ -37,8 +37,9 @@ def parse_int_text(c) -> Column:
     return F.when(c.rlike(INT_TEXT), c.try_cast("int"))
 
 
-def parse_decimal_text(c, precision: int = 18, scale: int = 6) -> Column:
-    """Plain decimal text to an exact decimal; null for '', '$85.35', 'N/A'."""
+def parse_decimal_text(c, precision: int = 27, scale: int = 15) -> Column:
+    """Plain decimal text to an exact decimal; null for '', '$85.35', 'N/A'.
+    Longer fractions are rounded to ``scale`` digits, halves away from zero."""
     c = _col(c)
     return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(f"decimal({precision},{scale})"))
 

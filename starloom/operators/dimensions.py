@@ -10,7 +10,7 @@ Rules (the source order is ``row_no``):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import (
@@ -93,6 +93,24 @@ def build_product_lookup(raw: DataFrame) -> DataFrame:
     )
 
 
+def product_changes(raw: DataFrame) -> DataFrame:
+    """Each master row that is its product's first, or whose price, store or supplier
+    differs from the row before, with the values before it."""
+    values = ["price", "store_id", "supplier_id"]
+    in_order = Window.partitionBy("product_id").orderBy("row_no")
+    rows = raw.where(F.col("product_id").isNotNull()).select(
+        "product_id", "row_no", "landed_at", parse_decimal_text("price").alias("price"),
+        parse_int_text("store_id").alias("store_id"), parse_int_text("supplier_id").alias("supplier_id"))
+    rows = rows.select("*", *[F.lag(c).over(in_order).alias(f"previous_{c}") for c in values],
+                       F.row_number().over(in_order).alias("n"))
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(c).eqNullSafe(F.col(f"previous_{c}"))
+    return rows.where((F.col("n") == 1) | ~same).select(
+        "product_id", F.row_number().over(in_order).alias("change_no"), "row_no", "landed_at", *values,
+        *[f"previous_{c}" for c in values])
+
+
 def build_time_dim(spark: SparkSession, calendar: Calendar = Calendar()) -> DataFrame:
     """One row per day of the calendar, both end years included."""
     days = spark.range(calendar.n_days, numPartitions=1).select(

@@ -11,7 +11,7 @@ FROM (
     SELECT row_no,
            CASE WHEN product_id IS NULL THEN 'bad_product_id'
                 WHEN NOT coalesce(regexp_full_match(price, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *'), FALSE)
-                     OR TRY_CAST(trim(price, ' ') AS DECIMAL(18,6)) IS NULL THEN 'bad_price'
+                     OR TRY_CAST(trim(price, ' ') AS DECIMAL(27,15)) IS NULL THEN 'bad_price'
                 WHEN NOT coalesce(regexp_full_match(store_id, ' *[+-]?[0-9]+ *'), FALSE)
                      OR TRY_CAST(trim(store_id, ' ') AS INTEGER) IS NULL THEN 'bad_store_id'
                 WHEN NOT coalesce(regexp_full_match(supplier_id, ' *[+-]?[0-9]+ *'), FALSE)

@@ -2,7 +2,7 @@
 -- each parsed from that row alone (null when it does not parse).
 SELECT product_id,
        CASE WHEN regexp_full_match(price, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *')
-            THEN TRY_CAST(trim(price, ' ') AS DECIMAL(18,6)) END AS price,
+            THEN TRY_CAST(trim(price, ' ') AS DECIMAL(27,15)) END AS price,
        CASE WHEN regexp_full_match(store_id, ' *[+-]?[0-9]+ *')
             THEN TRY_CAST(trim(store_id, ' ') AS INTEGER) END AS store_id,
        CASE WHEN regexp_full_match(supplier_id, ' *[+-]?[0-9]+ *')

@@ -75,9 +75,12 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
                  batch_day: dt.date | None = None,
                  customer_dim: DataFrame | None = None,
                  before_log: Callable[[int], None] | None = None,
-                 narrow_lookups: bool | str = False) -> BatchResult:
+                 narrow_lookups: bool = False, source: str = "batch") -> BatchResult:
     """Load one batch of feed lines as facts, rejects and waiting lines.
 
+    ``source`` names the load that the batch belongs to, and ``batch_id`` is its
+    number there: only the same batch of the same load counts as loaded before.
+
     ``max_retries`` > 0 holds lines of unknown customers for that many later
     batches before they are rejected as unknown_customer.  ``customer_dim``
     overrides the stored dimension (used when the customers known to a batch
@@ -85,13 +88,14 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
     before the log row, the one point where a failure leaves an invisible,
     re-runnable attempt behind.  ``narrow_lookups`` first cuts the customer
     dimension and the lookup down to the keys of the batch (worth it when a
-    small micro-batch meets large dimensions); ``'auto'`` does so only when
-    the stored customer dimension is too large to broadcast.
+    small micro-batch meets large dimensions).
     """
     spark = wh.spark
-    logged, last_batch, last_id = wh.batch_state(batch_id)
+    number = batch_id
+    logged, last_batch, last_id = wh.batch_state(source, number)
     if logged:
-        return BatchResult(batch_id, skipped=True)
+        return BatchResult(number, skipped=True)
+    batch_id = last_batch + 1
     attempt = new_attempt()
 
     fresh = tag_lines(lines.select(*FEED_FIELDS, *(["line_tag"] if "line_tag" in lines.columns
@@ -104,9 +108,6 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
         fresh = fresh.unionByName(waiting)
 
     customers = customer_dim if customer_dim is not None else wh.dimension("customer_dim")
-    if narrow_lookups == "auto":
-        narrow_lookups = folder_bytes(spark, wh.path("customer_dim")) > _bytes(
-            spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10m"))
     classified = classify_lines(fresh, customers, wh.product_lookup(), wh.calendar,
                                 carry=["retries", "is_new"], narrow_lookups=narrow_lookups)
     held = (F.col("reason") == F.lit("unknown_customer")) & (F.col("retries") < max_retries)
@@ -145,18 +146,21 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
         counted = pool.submit(summary.first)
         written.result()
         stats = counted.result()
-    return _log_batch(wh, batch_id, attempt, last_id, stats, batch_day, before_log)
+    return _log_batch(wh, batch_id, attempt, last_id, stats, batch_day, before_log, source, number)
 
 
 def append_facts(wh: StoredWarehouse, facts: DataFrame, batch_id: int,
-                 before_log: Callable[[int], None] | None = None) -> BatchResult:
+                 before_log: Callable[[int], None] | None = None,
+                 source: str = "append") -> BatchResult:
     """Append already-built facts (the nine fact columns and ``sale_year``)
     as one all-or-nothing batch, numbering them after the highest committed
-    ``sales_id``.  A batch already in the log is skipped."""
+    ``sales_id``.  A batch of the same ``source`` already in the log is skipped."""
     spark = wh.spark
-    logged, _, last_id = wh.batch_state(batch_id)
+    number = batch_id
+    logged, last_batch, last_id = wh.batch_state(source, number)
     if logged:
-        return BatchResult(batch_id, skipped=True)
+        return BatchResult(number, skipped=True)
+    batch_id = last_batch + 1
     attempt = new_attempt()
     staged_path = wh.batch_path("fact_staging", batch_id, attempt)
     facts.write.mode("errorifexists").parquet(staged_path)
@@ -171,7 +175,7 @@ def append_facts(wh: StoredWarehouse, facts: DataFrame, batch_id: int,
         F.coalesce(F.sum("total_sales_amount"), F.lit(0)).cast("decimal(20,2)")
         .alias("total_amount"),
     ).first()
-    return _log_batch(wh, batch_id, attempt, last_id, stats, None, before_log)
+    return _log_batch(wh, batch_id, attempt, last_id, stats, None, before_log, source, number)
 
 
 def _write_facts(wh: StoredWarehouse, facts: DataFrame, batch_id: int, attempt: str,
@@ -185,19 +189,19 @@ def _write_facts(wh: StoredWarehouse, facts: DataFrame, batch_id: int, attempt:
 
 
 def _log_batch(wh: StoredWarehouse, batch_id: int, attempt: str, last_id: int, stats,
-               batch_day: dt.date | None, before_log: Callable[[int], None] | None
-               ) -> BatchResult:
+               batch_day: dt.date | None, before_log: Callable[[int], None] | None,
+               source: str, number: int) -> BatchResult:
     """Write the batch's load-log row - the commit point."""
     facts_loaded = int(stats["facts_loaded"])
     row = (int(stats["lines_read"]), facts_loaded, int(stats["lines_rejected"]),
            int(stats["lines_pending"]), int(stats["total_quantity"]), stats["total_amount"],
            last_id + 1 if facts_loaded else None, last_id + facts_loaded,
-           batch_day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+           batch_day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), source, number)
     if before_log is not None:
-        before_log(batch_id)
+        before_log(number)
     wh.spark.createDataFrame([row], LOAD_LOG).coalesce(1).write.mode("errorifexists") \
         .parquet(wh.batch_path("load_log", batch_id, attempt))
-    return BatchResult(batch_id, False, row[0], row[1], row[2], row[3])
+    return BatchResult(number, False, row[0], row[1], row[2], row[3])
 
 
 def load_summary(wh: StoredWarehouse) -> DataFrame:

@@ -33,13 +33,33 @@ def setup_warehouse(spark: SparkSession, feeds: RawFeeds, root: str,
 
 
 def batch_fact_load(spark: SparkSession, feeds: RawFeeds, root: str,
-                    on_error: str = "quarantine", calendar: Calendar = Calendar()
-                    ) -> tuple[StoredWarehouse, BatchResult]:
-    """Set up the warehouse, load dimensions and calendar, then load the whole
-    feed as batch 0.  Running it again on the same root adds nothing."""
-    wh = setup_warehouse(spark, feeds, root, calendar)
-    result = commit_batch(wh, feeds.txn_feed, batch_id=0, on_error=on_error)
-    return wh, result
+                    on_error: str = "quarantine", calendar: Calendar = Calendar(),
+                    delivery: str = "batch") -> tuple[StoredWarehouse, BatchResult]:
+    """Load one delivery: add its new master rows, then its whole feed as one batch.
+
+    The first delivery creates the warehouse.  ``delivery`` names it: loading the same
+    one again adds nothing, another one is added to what is stored.
+    """
+    wh = create_warehouse(spark, root, calendar)
+    if wh.batch_state(delivery, 0)[0]:
+        return wh, BatchResult(0, skipped=True)
+    load_master_dimensions(wh, feeds.customer_master, feeds.product_master)
+    return wh, commit_batch(wh, feeds.txn_feed, batch_id=0, on_error=on_error, source=delivery)
+
+
+def load_deliveries(spark: SparkSession, feeds: RawFeeds, root: str, cuts: list[dt.datetime]) -> StoredWarehouse:
+    """Load the feeds as successive deliveries, cut at the given landing times.
+
+    Each brings the lines landed since the last one and both masters as they were
+    complete by then."""
+    landed = F.col("landed_at")
+    for number, (start, end) in enumerate(zip([None, *cuts], [*cuts, None])):
+        before = F.lit(True) if end is None else landed < F.lit(end)
+        since = F.lit(True) if start is None else landed >= F.lit(start)
+        part = RawFeeds(customer_master=feeds.customer_master.where(before),
+                        product_master=feeds.product_master.where(before), txn_feed=feeds.txn_feed.where(before & since))
+        wh, _ = batch_fact_load(spark, part, root, delivery=f"delivery {number}")
+    return wh
 
 
 def strict_fact_load(spark: SparkSession, feeds: RawFeeds, root: str,

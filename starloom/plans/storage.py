@@ -48,6 +48,9 @@ LOAD_LOG = T.StructType([
     T.StructField("last_sales_id", T.LongType()),
     T.StructField("batch_day", T.DateType()),
     T.StructField("committed_at", T.TimestampType()),
+    # Which load a batch belongs to, and its number there.
+    T.StructField("source", T.StringType()),
+    T.StructField("source_batch", T.LongType()),
 ])
 # Classified lines of a batch attempt, partitioned by outcome.
 LINES = T.StructType(schemas.TXN_FEED.fields + [
@@ -187,19 +190,15 @@ class StoredWarehouse:
         row = self.load_log().agg(F.max("batch_id"), F.max("last_sales_id")).first()
         return (-1 if row[0] is None else int(row[0]), 0 if row[1] is None else int(row[1]))
 
-    def batch_state(self, batch_id: int) -> tuple[bool, int, int]:
-        """In one read of the log: whether ``batch_id`` is logged, the highest
-        committed batch id (-1 if none) and the highest committed sales_id."""
+    def batch_state(self, source: str, number: int) -> tuple[bool, int, int]:
+        """In one read of the log: whether batch ``number`` of ``source`` is logged,
+        the highest committed batch id (-1 if none) and the highest committed sales_id."""
         row = self.load_log().agg(
-            F.max(F.col("batch_id") == F.lit(batch_id)), F.max("batch_id"),
+            F.max((F.col("source") == source) & (F.col("source_batch") == number)), F.max("batch_id"),
             F.max("last_sales_id")).first()
         return (bool(row[0]), -1 if row[1] is None else int(row[1]),
                 0 if row[2] is None else int(row[2]))
 
-    def is_logged(self, batch_id: int) -> bool:
-        return not self._batch_table("load_log", LOAD_LOG) \
-            .where(F.col("batch_id") == F.lit(batch_id)).isEmpty()
-
     def batch_path(self, table: str, batch_id: int, attempt: str) -> str:
         return self.path(table, f"batch_id={batch_id}", f"attempt={attempt}")
 

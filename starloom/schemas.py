@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 S, L, I, B = T.StringType(), T.LongType(), T.IntegerType(), T.BooleanType()
 TS, D = T.TimestampType(), T.DateType()
 AMOUNT = T.DecimalType(10, 2)
-PRICE = T.DecimalType(18, 6)
+PRICE = T.DecimalType(27, 15)
 
 
 def _struct(*fields) -> T.StructType:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.parsing import parse_decimal_text, parse_int_text, parse_sale_date
 
-ALPHABET = "0123456789 +-.$eE/xN\t１"
+ALPHABET = "0123456789 +-.$eE/xN\t\n１"
 
 
 def int_rule(text):
@@ -25,7 +25,7 @@ def decimal_rule(text):
     if text is None or not re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *", text):
         return None
     try:
-        value = Decimal(text.strip(" ")).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+        value = Decimal(text.strip(" ")).quantize(Decimal(1).scaleb(-15), rounding=ROUND_HALF_UP)
     except InvalidOperation:
         return None
     return value if abs(value) < Decimal(10) ** 12 else None
@@ -72,7 +72,12 @@ def test_sale_date_rule(spark, values):
     assert _eval(spark, parse_sale_date, values) == [date_rule(v) for v in values]
 
 
-def test_decimal_rounding_beyond_six_places(spark):
-    values = ["0.0000005", "-0.0000005", "1.2345675"]
+def test_decimal_rounding_beyond_fifteen_places(spark):
+    values = ["0.1234567", "0.0000000000000005", "-0.0000000000000005"]
     assert _eval(spark, parse_decimal_text, values) == [decimal_rule(v) for v in values] == [
-        Decimal("0.000001"), Decimal("-0.000001"), Decimal("1.234568")]
+        Decimal("0.1234567"), Decimal("0.000000000000001"), Decimal("-0.000000000000001")]
+
+
+def test_line_breaks_never_parse(spark):
+    for parse, text in ((parse_int_text, "12"), (parse_decimal_text, "1.5"), (parse_sale_date, "2020-01-02")):
+        assert _eval(spark, parse, [text + "\n", "\n" + text, text + "\r\n"]) == [None] * 3

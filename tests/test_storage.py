@@ -132,3 +132,15 @@ def test_incremental_loads_continue_the_key_and_repeat_adds_nothing(spark, scrat
     got = sorted((r.sales_id, r.order_id) for r in jobs.stored_facts(wh).collect())
     assert got == [(1, 1), (2, 2)]
     assert wh.load_log().count() == 2
+
+
+def test_loads_of_one_warehouse_keep_their_own_batch_numbers(spark, scratch):
+    feeds = simple_feeds(spark, GOOD)
+    wh, _ = jobs.batch_fact_load(spark, feeds, scratch)
+    for _ in range(2):  # the repeat adds nothing
+        commit_batch(wh, feeds.txn_feed, batch_id=0, source="stream a")
+    _, second = jobs.batch_fact_load(spark, feeds, scratch, delivery="second")
+    assert not second.skipped
+    facts = jobs.stored_facts(wh)
+    assert facts.count() == facts.select("sales_id").distinct().count() == 6
+    assert sorted(r.source for r in wh.load_log().collect()) == ["batch", "second", "stream a"]
