@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
 from starloom.llm.stored import bound_batches, join_counted, stored
-from starloom.llm.words import find_words, mix, shingle_hashes, text_slices
+from starloom.llm.words import find_words, free_memory, mix, shingle_hashes, text_slices
 
 SHINGLE_WORDS = 5
 BINS = 128
@@ -54,6 +54,7 @@ def _band_keys(signatures: np.ndarray) -> np.ndarray:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    free_memory()
     for batch in batches:
         for row, data, text_at in text_slices(batch.column(1)):
             sets = list(shingle_hashes(find_words(data, text_at, fold_case=True), SHINGLE_WORDS))
@@ -71,6 +72,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    free_memory()
     for batch in batches:
         for row, data, text_at in text_slices(batch.column(1)):
             sets = [s.view(np.int64) for s in

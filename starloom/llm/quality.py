@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.stored import bound_batches, join_counted, stored
-from starloom.llm.words import Words, find_words, mix, text_slices
+from starloom.llm.words import Words, find_words, free_memory, mix, text_slices
 
 GRAM_BYTES = 3
 BUCKETS = 1 << 16
@@ -49,6 +49,7 @@ def _gram_ends(text_at: np.ndarray) -> np.ndarray:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count n-grams over a whole partition: in all texts and in the trusted ones."""
+    free_memory()
     counts = np.zeros((2, BUCKETS), dtype=np.int64)
     for batch in batches:
         trusted = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
@@ -99,6 +100,7 @@ STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n
 
 def _statistics(ratios: np.ndarray):
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        free_memory()
         for column in batches:
             parts = []
             for _, data, text_at in text_slices(column):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -11,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.stored import bound_batches
-from starloom.llm.words import find_words, text_slices
+from starloom.llm.words import find_words, free_memory, text_slices
 
 CACHED_WORDS = 200_000
+#: So many equal rests in one slice of texts count as many.
+SAME_RESTS = 8
 
 
 class _WordIds:
@@ -24,6 +27,7 @@ class _WordIds:
     """
 
     def __init__(self, path: str, end_id: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core already
         from tokenizers import Tokenizer
         self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
         self.clear()
@@ -40,16 +44,35 @@ class _WordIds:
         keys, known = hashes.tolist(), self.known
         new = [i for i, key in enumerate(keys) if key not in known]
         if new:
-            codes = self.tokenizer.encode_batch_fast([texts(i) for i in new], add_special_tokens=False)
-            ids = [code.ids for code in codes]
+            ids = [code.ids for k in range(0, len(new), 1000) for code in self.tokenizer.encode_batch_fast(
+                [texts(i) for i in new[k:k + 1000]], add_special_tokens=False)]
             known.update(zip((keys[i] for i in new), range(len(self.at) - 1, len(self.at) - 1 + len(new))))
             self.at = np.concatenate([self.at, self.at[-1] + np.cumsum([len(x) for x in ids])])
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
         return np.fromiter((known[key] for key in keys), dtype=np.int64, count=len(keys))
 
 
+def _cuts(borders: np.ndarray, longest: int) -> Iterator[tuple[int, int, int, list[int]]]:
+    """Each text's number, borders, and where its pieces begin.
+
+    Texts are cut after every ``longest`` ids.  Where many texts leave a rest of the same
+    length, as copies do, windows could not be filled with such rests alone: every
+    second one is cut once more, each at another place.
+    """
+    rests, seen = np.diff(borders) % longest, {}
+    common = np.bincount(rests) >= SAME_RESTS
+    for k, (lo, hi) in enumerate(zip(borders[:-1].tolist(), borders[1:].tolist())):
+        cuts, rest = list(range(lo, hi, longest)), int(rests[k])
+        if rest > 1 and common[rest]:
+            nth = seen[rest] = seen.get(rest, 0) + 1
+            if nth % 2:
+                cuts.append(hi - 1 - int(nth * 0.6180339887 % 1 * (rest - 1)))
+        yield k, lo, hi, cuts
+
+
 def _pieces(path: str, end_id: int, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_memory()
         vocabulary = _WordIds(path, end_id)
         for batch in batches:
             for row, data, text_at in text_slices(batch.column(1)):
@@ -65,9 +88,8 @@ def _pieces(path: str, end_id: int, longest: int) -> Callable[[Iterator[pa.Recor
                 upto = np.concatenate(([0], np.cumsum(sizes)))
                 ids = vocabulary.ids[np.repeat(start - upto[:-1], sizes) + np.arange(upto[-1])]
                 borders = upto[words.first + np.arange(len(words.first))]
-                out = [(row + k, a - lo, min(longest, hi - a), ids[a:min(a + longest, hi)].astype("<u4").tobytes(), hi - lo)
-                       for k, (lo, hi) in enumerate(zip(borders[:-1].tolist(), borders[1:].tolist()))
-                       for a in range(lo, hi, longest)]
+                out = [(row + k, a - lo, b - a, ids[a:b].astype("<u4").tobytes(), hi - lo)
+                       for k, lo, hi, cuts in _cuts(borders, longest) for a, b in zip(cuts, [*cuts[1:], hi])]
                 rows, starts, lengths, parts, totals = zip(*out)
                 yield pa.record_batch({
                     "id": batch.column(0).take(pa.array(rows)), "start": pa.array(starts, pa.int64()),
@@ -82,7 +104,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int = 2048, end_
 
     Returns the id, ``start`` (ids of the text before the piece), ``length``, ``ids``
     (unsigned 32-bit little-endian) and ``doc_tokens``.  Each text ends with
-    ``end_id``, so a null or empty one gives one piece of one id.
+    ``end_id``, so a null or empty one gives one piece of one id.  Of texts with equal
+    lengths, such as copies, some are cut once more, so that they can fill windows.
     """
     bound_batches(docs.sparkSession)
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.stored import bound_batches
-from starloom.llm.words import Words, find_words, join_words, mix, text_slices
+from starloom.llm.words import Words, find_words, free_memory, join_words, mix, text_slices
 
 GRAM_ROWS = 1 << 16
 #: Words get vectors of their own if so many training texts have them.
@@ -311,6 +311,7 @@ def fit(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, id_co
 def toxicity(network: Network, text: Column) -> Column:
     """The score of a whole text, from 0 to 1; null, empty and wordless texts score 0."""
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        free_memory()
         for column in batches:
             parts = [network.score(find_words(data, text_at, fold_case=True)) for _, data, text_at in text_slices(column)]
             yield pa.array(np.concatenate(parts) if parts else [], pa.float64())

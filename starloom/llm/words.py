@@ -7,6 +7,7 @@ runs per word, and slices keep the working arrays small.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,12 @@ SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 
 
+def free_memory() -> None:
+    """Give back what earlier tasks of a reused Python worker have left behind."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over all bits (the splitmix64 finaliser)."""
     x = x.astype(np.uint64, copy=True)

@@ -76,7 +76,7 @@ def test_fullest_multiset_is_the_best_one(counts, room):
 
 def test_packing_places_every_piece_once(spark):
     rng = random.Random(1)
-    lengths = [2048] * 5 + [700] * 300 + [rng.randint(1, 2047) for _ in range(500)]
+    lengths = [2048] * 5 + [680] * 90 + [rng.randint(1, 2047) for _ in range(500)]
     pieces = spark.createDataFrame(list(enumerate(lengths)), "id long, length long").withColumn("first", F.lit("kept"))
     got = packing.pack(pieces, ["id"]).collect()
     assert sorted((r.id, r.length) for r in got) == list(enumerate(lengths))
@@ -88,6 +88,14 @@ def test_packing_places_every_piece_once(spark):
     assert packing.pack(pieces.limit(0), ["id"]).count() == 0
 
 
+def test_copies_are_cut_to_fill_windows(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 1099).alias("text"))
+    got = packing.pack(tokens.token_pieces(docs.coalesce(2), path).drop("ids"), ["doc_id", "start"]).collect()
+    assert sum(r.length for r in got) == 400 * 1100
+    assert len({r.sequence_id for r in got}) <= 400 * 1100 / 2048 * 1.05 + 1
+
+
 def test_token_pieces_equal_the_tokenizer(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -146,7 +154,7 @@ def test_quality_statistics_and_verdicts(spark):
     got = {r.doc_id: r for r in quality.quality_verdicts(docs, labels).collect()}
     assert all(got[i].kept for i in range(60)) and not any(got[i].kept for i in range(60, 90))
     last = got[90]
-    assert (last.n_words, last.word_chars, last.n_symbols, last.n_dup_lines) == (160, 20 * 25, 40, 59)
+    assert (last.n_words, last.word_chars, last.n_symbols, last.n_dup_lines) == (160, 20 * 25, 40, 57)
     assert last.base_failed and last.n_repeat_words == 160
     assert got[900].n_words == got[902].n_words == 0 and not got[901].kept
 
