@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.llm.stored import bound_batches
 from starloom.llm.words import find_words, free_memory, text_slices
 
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
 #: So many equal rests in one slice of texts count as many.
 SAME_RESTS = 8
 
@@ -56,8 +56,8 @@ def _cuts(borders: np.ndarray, longest: int) -> Iterator[tuple[int, int, int, li
     """Each text's number, borders, and where its pieces begin.
 
     Texts are cut after every ``longest`` ids.  Where many texts leave a rest of the same
-    length, as copies do, windows could not be filled with such rests alone: every
-    second one is cut once more, each at another place.
+    length, as copies do, windows could not be filled with such rests alone: two
+    of three are cut once more, each at another place.
     """
     rests, seen = np.diff(borders) % longest, {}
     common = np.bincount(rests) >= SAME_RESTS
@@ -65,7 +65,7 @@ def _cuts(borders: np.ndarray, longest: int) -> Iterator[tuple[int, int, int, li
         cuts, rest = list(range(lo, hi, longest)), int(rests[k])
         if rest > 1 and common[rest]:
             nth = seen[rest] = seen.get(rest, 0) + 1
-            if nth % 2:
+            if nth % 3:
                 cuts.append(hi - 1 - int(nth * 0.6180339887 % 1 * (rest - 1)))
         yield k, lo, hi, cuts
 
