@@ -12,44 +12,88 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.stored import bound_batches
-from starloom.llm.words import find_words, free_memory, text_slices
+from starloom.llm.words import Words, find_words, free_memory, text_slices
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 #: So many equal rests in one slice of texts count as many.
 SAME_RESTS = 8
 
+LETTERS, DIGITS, MARKS = range(1, 4)
+
+
+def _kinds() -> np.ndarray:
+    """The kind of each byte.  Words with bytes of kind 0 stay whole: those outside ASCII, the
+    apostrophe of short forms, and the bracket that opens special tokens."""
+    kinds = np.zeros(256, dtype=np.int8)
+    for byte in range(0x21, 0x7F):
+        char = chr(byte)
+        kinds[byte] = LETTERS if char.isalpha() else DIGITS if char.isdigit() else 0 if char in "'<" else MARKS
+    return kinds
+
+
+_KINDS = _kinds()
+
 
 class _WordIds:
     """Token ids per distinct word, each word encoded once.
 
-    Right for tokenizers that drop white space before they split words, so that a
-    text's ids are those of its words one after another.
+    Right for vocabularies with word ends whose tokenizer lowers letters, drops white space and
+    parts letters, single digits and marks; others are refused.  Plain words then need
+    no normalising and are encoded many at a time.
     """
 
     def __init__(self, path: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core already
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        suffix = self.tokenizer.model.end_of_word_suffix
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        if not suffix or self.tokenizer.encode("Ab12,\nc", add_special_tokens=False).ids \
+                != self.plain.encode("ab 1 2 , c", add_special_tokens=False).ids:
+            raise ValueError(f"{path} splits words in a way that is not supported")
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[int, int] = {}
+        self.hashes = np.zeros(0, dtype=np.uint64)           # of known words, sorted
+        self.numbers = np.zeros(0, dtype=np.int64)           # of the same words
         self.ids = np.array([self.end_id], dtype=np.uint32)  # those of word 0, then of word 1, ...
         self.at = np.array([0, 1])                           # where each word's ids begin, and the end
 
-    def look_up(self, hashes: np.ndarray, texts: Callable[[int], str]) -> np.ndarray:
-        """Numbers of the words; ``texts`` gives the text of the i-th hash."""
-        if len(self.known) > CACHED_WORDS:
+    def _learn(self, texts: list[bytes], hashes: np.ndarray, whole: np.ndarray) -> None:
+        """Encode new words: first those that must stay whole, then the plain ones."""
+        ids = [code.ids for code in self.tokenizer.encode_batch_fast(
+            [texts[i].decode("utf-8", "replace") for i in np.flatnonzero(whole)], add_special_tokens=False)]
+        plain = np.flatnonzero(~whole)
+        joined = [b" ".join([texts[i] for i in plain[k:k + 500]]).decode().lower() for k in range(0, len(plain), 500)]
+        more = np.fromiter(chain.from_iterable(
+            code.ids for code in self.plain.encode_batch_fast(joined, add_special_tokens=False)), np.uint32)
+        ends = np.flatnonzero(self.ends_word[more]) + 1
+        upto = np.cumsum([len(x) for x in ids], dtype=np.int64)
+        rest = upto[-1] if len(upto) else 0
+        known = len(self.at) - 1
+        self.at = np.concatenate([self.at, self.at[-1] + upto, self.at[-1] + rest + ends])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32), more])
+        numbers = np.empty(len(texts), dtype=np.int64)
+        numbers[np.concatenate([np.flatnonzero(whole), plain])] = known + np.arange(len(texts))
+        place = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.numbers = np.insert(self.numbers, place, numbers)
+
+    def look_up(self, words: Words) -> np.ndarray:
+        """The number of each word."""
+        if len(self.hashes) > CACHED_WORDS:
             self.clear()
-        keys, known = hashes.tolist(), self.known
-        new = [i for i, key in enumerate(keys) if key not in known]
-        if new:
-            ids = [code.ids for k in range(0, len(new), 1000) for code in self.tokenizer.encode_batch_fast(
-                [texts(i) for i in new[k:k + 1000]], add_special_tokens=False)]
-            known.update(zip((keys[i] for i in new), range(len(self.at) - 1, len(self.at) - 1 + len(new))))
-            self.at = np.concatenate([self.at, self.at[-1] + np.cumsum([len(x) for x in ids])])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
-        return np.fromiter((known[key] for key in keys), dtype=np.int64, count=len(keys))
+        distinct, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
+        new = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
+        if len(new):
+            start, end, raw = words.start[first[new]], words.end[first[new]], words.data.tobytes()
+            odd = np.concatenate(([0], np.cumsum(_KINDS[words.data] == 0)))
+            self._learn([raw[a:b] for a, b in zip(start.tolist(), end.tolist())], distinct[new], odd[end] > odd[start])
+        return self.numbers[np.searchsorted(self.hashes, distinct)][inverse]
 
 
 def _cuts(borders: np.ndarray, longest: int) -> Iterator[tuple[int, int, int, list[int]]]:
@@ -76,13 +120,10 @@ def _pieces(path: str, end_id: int, longest: int) -> Callable[[Iterator[pa.Recor
         vocabulary = _WordIds(path, end_id)
         for batch in batches:
             for row, data, text_at in text_slices(batch.column(1)):
-                words = find_words(data, text_at)
-                distinct, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
-                raw = data.tobytes()
-                numbers = vocabulary.look_up(
-                    distinct, lambda i: raw[words.start[first[i]]:words.end[first[i]]].decode("utf-8", "replace"))
+                words = find_words(data, text_at, fold_case=True, kinds=_KINDS, single=DIGITS)
+                numbers = vocabulary.look_up(words)
                 # each text's words, then the end id, which is word number 0
-                order = np.insert(numbers[inverse], words.first[1:], 0)
+                order = np.insert(numbers, words.first[1:], 0)
                 start = vocabulary.at[order]
                 sizes = vocabulary.at[order + 1] - start
                 upto = np.concatenate(([0], np.cumsum(sizes)))

@@ -94,8 +94,12 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
 
 
 def find_words(data: np.ndarray, text_at: np.ndarray, separators: bytes = SPACES,
-               fold_case: bool = False) -> Words:
-    """Find and hash every word; ``fold_case`` makes A-Z hash like a-z."""
+               fold_case: bool = False, kinds: np.ndarray | None = None, single: int = -1) -> Words:
+    """Find and hash every word; ``fold_case`` makes A-Z hash like a-z.
+
+    ``kinds`` gives a kind for each byte: words are then parted where it changes, and around
+    each byte of the kind ``single``.  Words with a byte of kind 0 stay whole.
+    """
     n = len(data)
     is_word = np.ones(257, dtype=bool)
     is_word[list(separators)] = False
@@ -106,6 +110,13 @@ def find_words(data: np.ndarray, text_at: np.ndarray, separators: bytes = SPACES
     after = np.concatenate((inside[1:], [False])) if n else inside
     start = np.flatnonzero(inside & (~before | edge[:-1]))
     end = np.flatnonzero(inside & (~after | edge[1:])) + 1
+    if kinds is not None and len(start):
+        kind = kinds[data]
+        whole = np.concatenate(([0], np.cumsum(kind == 0)))
+        cut = np.flatnonzero(((kind[1:] != kind[:-1]) | (kind[1:] == single)) & inside[1:] & inside[:-1] & ~edge[1:-1]) + 1
+        word = np.searchsorted(start, cut, side="right") - 1
+        cut = cut[whole[end[word]] == whole[start[word]]]
+        start, end = np.sort(np.concatenate([start, cut])), np.sort(np.concatenate([end, cut]))
     up, down = _power_tables(n)
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_VALUES[fold_case][data] * up[:n], dtype=np.uint64, out=total[1:])
