@@ -147,6 +147,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int = 2048, end_
     (unsigned 32-bit little-endian) and ``doc_tokens``.  Each text ends with
     ``end_id``, so a null or empty one gives one piece of one id.  Of texts with equal
     lengths, such as copies, some are cut once more, so that they can fill windows.
+
+    The tokenizer must lower letters, drop white space and part letters, single digits and
+    marks; the job fails with a ValueError for any other.
     """
     bound_batches(docs.sparkSession)
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
