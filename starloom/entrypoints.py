@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import dimensions as dims
+from starloom.operators.enrich import classify_lines
 from starloom.operators.keys import assign_sales_id as _assign_ids
 from starloom.operators.quality import check_constraints
 from starloom.plans import analyses
@@ -245,31 +246,27 @@ def store_quarterly_sales(spark, data_dir):
     return analyses.store_quarterly_sales(_wh(spark, data_dir))
 
 
-
-
-
-
 # -- daily loads with late customers -------------------------------------------
 
-def _daily_outcomes(spark: SparkSession, data_dir: str):
-    from starloom.streaming.late_customers import daily_outcomes, feed_day_range
-    feeds = read_feeds(spark, data_dir)
-    outcomes = daily_outcomes(feeds.txn_feed, dims.build_customer_dim(feeds.customer_master),
-                              feeds.customer_master,
-                              dims.build_product_lookup(feeds.product_master), max_retries=3)
-    return outcomes, feed_day_range(feeds.txn_feed)
+def _daily_load(spark: SparkSession, data_dir: str):
+    from starloom.streaming.daily_load import load_days
+    return load_days(spark, read_feeds(spark, data_dir), scratch_root(spark, "daily"), max_retries=3)
 
 
 def late_customer_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed lines that had to wait for their customer, and how their wait ended."""
     from starloom.streaming.late_customers import late_customer_retry as _retry
-    outcomes, _ = _daily_outcomes(spark, data_dir)
-    return _retry(outcomes)
+    return _retry(_daily_load(spark, data_dir).lines())
 
 
 def daily_batch_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starloom.streaming.late_customers import daily_batch_load_log as _log
-    outcomes, (first_day, last_day) = _daily_outcomes(spark, data_dir)
-    return _log(spark, outcomes, first_day, last_day)
+    """The stored log of a daily load, one row per day."""
+    return _daily_load(spark, data_dir).log().drop("span", "attempt")
+
+
+def pending_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed lines that still wait for their customer after a daily load."""
+    return _daily_load(spark, data_dir).pending()
 
 
 # -- relational database exchange ----------------------------------------------
@@ -333,6 +330,14 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(_wh(spark, data_dir).rejects)
 
 
+def repeated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that the feed delivered more than once, and the revenue they may add twice."""
+    from starloom.operators.quality import repeated_sales as _repeated
+    feeds = read_feeds(spark, data_dir)
+    return _repeated(classify_lines(feeds.txn_feed, dims.build_customer_dim(feeds.customer_master),
+                                    dims.build_product_lookup(feeds.product_master)))
+
+
 # -- building blocks run over the whole feed ------------------------------------
 
 def _parsed_feed(spark: SparkSession, data_dir: str):

@@ -118,4 +118,24 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
             .orderBy("landing_month", "reason"))
 
 
-__all__ = ["master_rejects", "check_constraints", "constraint_rules", "reject_summary"]
+def repeated_sales(classified: DataFrame) -> DataFrame:
+    """Sales that two or more feed lines report, from classified lines.
+
+    Lines are the same sale if order, customer, product, day and quantity agree once
+    parsed.  ``surplus_amount`` is what all but one of them add to the revenue; nothing
+    is removed, as a repeat may be a real second line of the order.
+    """
+    sale = {"order_id_value": "order_id", "customer_id_value": "customer_id", "product_id": "product_id",
+            "date_id": "date_id", "quantity_value": "quantity"}
+    return (classified.where(F.col("reason").isNull())
+            .groupBy(*[F.col(value).alias(f"sale_{name}") for value, name in sale.items()])
+            .agg(F.count(F.lit(1)).alias("times_loaded"), F.min("landed_at").alias("first_landed_at"),
+                 F.max("landed_at").alias("last_landed_at"), F.max("total_sales_amount").alias("amount"))
+            .where("times_loaded > 1")
+            .select(*[F.col(f"sale_{name}").alias(name) for name in sale.values()],
+                    "times_loaded", "first_landed_at", "last_landed_at",
+                    (F.col("amount").cast("decimal(10,2)") * (F.col("times_loaded") - 1).cast("decimal(10,0)"))
+                    .cast("decimal(20,2)").alias("surplus_amount")))
+
+
+__all__ = ["master_rejects", "check_constraints", "constraint_rules", "reject_summary", "repeated_sales"]

@@ -11,6 +11,7 @@ from starloom.functions.calendar import Calendar
 from starloom.plans.fact_load import BatchResult, commit_batch
 from starloom.plans.master_load import load_master_dimensions
 from starloom.plans.storage import StoredWarehouse, create_warehouse
+from starloom.sources.csv_source import read_csv_feeds
 from starloom.sources.feeds import RawFeeds
 
 FACT_OUTPUT = ["sales_id", "date_id", "customer_id", "product_id", "store_id", "supplier_id",
@@ -47,6 +48,11 @@ def batch_fact_load(spark: SparkSession, feeds: RawFeeds, root: str,
     return wh, commit_batch(wh, feeds.txn_feed, batch_id=0, on_error=on_error, source=delivery)
 
 
+def csv_fact_load(spark: SparkSession, folder: str, root: str) -> StoredWarehouse:
+    """Load both masters and the transactions from CSV files with headers."""
+    return batch_fact_load(spark, read_csv_feeds(spark, folder), root)[0]
+
+
 def load_deliveries(spark: SparkSession, feeds: RawFeeds, root: str, cuts: list[dt.datetime]) -> StoredWarehouse:
     """Load the feeds as successive deliveries, cut at the given landing times.
 

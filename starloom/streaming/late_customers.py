@@ -6,9 +6,9 @@ end of each following day and matches at the first retry that knows the
 customer, or expires (an ``unknown_customer`` reject) after ``max_retries``
 failed retries.  If the feed ends first, it stays pending.
 
-The incremental mechanism is ``commit_batch(..., max_retries=n)``, which keeps
-the waiting lines in the warehouse's pending table between batches.  For a
-whole feed this module computes the same day-by-day outcome in one pass: since
+``daily_load`` stores the waiting lines between commits of several days, and
+``commit_batch(..., max_retries=n)`` between single batches.  For the days of one
+commit this module computes the day-by-day outcome in one pass: since
 a line's fate depends only on its landing day and the day its customer is
 first known, a join with each customer's first-known day replaces the
 day-by-day loop, and per-day counts become aggregates and a running sum over
@@ -67,15 +67,16 @@ def feed_day_range(feed: DataFrame) -> tuple[dt.date, dt.date]:
 
 def daily_outcomes(feed: DataFrame, customer_dim: DataFrame, customer_master: DataFrame,
                    product_lookup: DataFrame, max_retries: int = 3,
-                   calendar: Calendar = Calendar()) -> DataFrame:
-    """Every feed line with its daily-load fate.
+                   calendar: Calendar = Calendar(), last_day: dt.date | None = None) -> DataFrame:
+    """Every feed line with its daily-load fate by the end of ``last_day`` (default:
+    the feed's last day).
 
     Columns: the six feed fields, ``landed_day``, ``waited`` (the line had to
     wait), ``outcome`` ('fact', 'reject' or 'pending'), ``reason`` (of a
     reject), ``resolved_day`` (the batch day that loaded or rejected it) and
     ``retries`` (retries made; waiting lines only).
     """
-    _, last_day = feed_day_range(feed)
+    last_day = last_day or feed_day_range(feed)[1]
     classified = classify_lines(feed, customer_dim, product_lookup, calendar)
     # Lines without a parsed customer id get a per-line second join key, so
     # they spread over partitions instead of meeting in one.
@@ -124,9 +125,10 @@ def late_customer_retry(outcomes: DataFrame) -> DataFrame:
 
 
 def daily_batch_load_log(spark: SparkSession, outcomes: DataFrame, first_day: dt.date,
-                         last_day: dt.date) -> DataFrame:
+                         last_day: dt.date, waiting: int = 0) -> DataFrame:
     """One row per batch day from ``first_day`` to ``last_day``: lines read,
-    facts loaded, lines rejected and lines waiting after the batch.
+    facts loaded, lines rejected and lines waiting after the batch.  ``waiting``
+    lines among the outcomes had landed before ``first_day``.
 
     Each line becomes at most two events - landing and resolution - that are
     counted per day in a single aggregation; the waiting count is the running
@@ -153,7 +155,7 @@ def daily_batch_load_log(spark: SparkSession, outcomes: DataFrame, first_day: dt
     running = Window.orderBy("batch_day").rowsBetween(Window.unboundedPreceding, 0)
     return (days.join(per_day, "batch_day", "left")
             .fillna(0, ["lines_read", "facts_loaded", "lines_rejected", "_delta"])
-            .withColumn("lines_pending", F.sum("_delta").over(running))
+            .withColumn("lines_pending", F.sum("_delta").over(running) + F.lit(waiting))
             .select("batch_day",
                     *[F.col(c).cast("bigint").alias(c)
                       for c in ("lines_read", "facts_loaded", "lines_rejected", "lines_pending")])
