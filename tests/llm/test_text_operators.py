@@ -59,6 +59,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert kept.columns == docs.columns and kept.count() == len(set(group)) + len(ODD)
 
 
+def test_near_duplicates_within_a_family_of_form_letters(spark):
+    rng, n = random.Random(6), 400
+    form, shared = _prose(rng, 400), [_prose(rng, 20) for _ in range(n // 2)]
+    letters = [f"{form} {shared[i % (n // 2)]} {_prose(rng, 62)}" for i in range(n)]  # i and i + n / 2 are a pair
+    sets = [_shingles(t) for t in letters]
+    alike = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    assert all(alike(i, i + n // 2) >= .75 for i in range(n // 2))
+    assert all(alike(a, b) < .75 for a in range(n) for b in range(a) if a - b != n // 2)
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(letters)], DOCS)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert got == {i: i % (n // 2) for i in range(n)}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
 
