@@ -9,14 +9,14 @@ as the counts allow.  Pieces are then numbered per length and take their places.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.stored import stored
 
 CAPACITY = 2048
-#: Pieces of one length are numbered in chunks of about this many rows.
-CHUNK_ROWS = 20_000
+#: Pieces of one length are numbered in chunks of about this many rows, each with up to 8 KB of ids.
+CHUNK_ROWS = 5_000
 
 
 def fullest(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -63,7 +63,7 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, in
     return places
 
 
-def pack(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -> DataFrame:
+def pack(pieces: DataFrame, order: list[str | Column], capacity: int = CAPACITY) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there.
 
     ``pieces`` has a column ``length`` from 1 to ``capacity`` and any others, which are

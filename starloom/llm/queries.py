@@ -46,17 +46,17 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode documents and pack them into training sequences.
 
+    Each row is a piece of a document with its token ``ids`` and its place in a sequence.
     The vocabulary's folder defaults to the environment variable TOKENIZER_DIR.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = tokens.token_pieces(docs, path).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack(pieces, ["doc_id", "start", "ids_crc32"])
+    return packing.pack(tokens.token_pieces(docs, path), ["doc_id", "start", F.crc32("ids")])
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences."""
-    return pack_documents(_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    return pack_documents(_table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

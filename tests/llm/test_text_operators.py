@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starloom.llm import licenses, mixing, near_duplicates, packing, quality, tokens, toxicity
+from starloom.llm import licenses, mixing, near_duplicates, packing, quality, queries, tokens, toxicity
 from starloom.llm.words import find_words, text_slices
 
 DOCS = "doc_id long, text string, component string, n_words int"  # two names that clash with results
@@ -109,6 +109,20 @@ def test_copies_are_cut_to_fill_windows(spark):
     assert len({r.sequence_id for r in got}) <= 400 * 1100 / 2048 * 1.05 + 1
 
 
+def test_packed_sequences_hold_the_tokens(spark):
+    from tokenizers import Tokenizer
+    rng = random.Random(8)
+    texts = [_prose(rng, rng.choice([3, 50, 900, 3000])) for _ in range(40)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    packed = {}
+    for r in sorted(queries.pack_documents(docs).collect(), key=lambda r: (r.doc_id, r.start)):
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        assert len(ids) == r.length and r.start == len(packed.setdefault(r.doc_id, []))
+        packed[r.doc_id] += ids
+    assert packed == {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
+
+
 def test_token_pieces_equal_the_tokenizer(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
