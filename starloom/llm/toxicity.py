@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.stored import bound_batches
+from starloom.llm.stored import bound_batches, join_counted
 from starloom.llm.words import Words, find_words, free_memory, join_words, mix, text_slices
 
 GRAM_ROWS = 1 << 16
@@ -271,20 +271,31 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 240, batch: int = 9
             touched, grad = grad if isinstance(grad, tuple) else (slice(None), grad)
             past[name][touched] += grad * grad
             network.weights[name][touched] -= (.1 * grad / (np.sqrt(past[name][touched]) + 1e-7)).astype(np.float32)
-    network.shift = _best_shift(network.score(words), labels)
     return network
 
 
-def _best_shift(scores: np.ndarray, labels: np.ndarray) -> float:
-    """How far to move the logits so that THRESHOLD lies in the gap with the fewest errors."""
-    order = np.argsort(scores)
-    ranked = np.log(scores[order].clip(1e-12, 1 - 1e-7) / (1 - scores[order].clip(1e-12, 1 - 1e-7)))
-    below = np.concatenate(([0], np.cumsum(labels[order] == 1)))
-    above = np.concatenate((np.cumsum((labels[order] == 0)[::-1])[::-1], [0]))
-    errors = (below + above)[1:-1]
-    gaps = np.where(errors == errors.min(), np.diff(ranked), -1)
+def _best_shift(logits: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """How far to move the logits so that THRESHOLD lies in the gap with the fewest errors.
+
+    ``logits`` are sorted and distinct; the others count the texts of each label there."""
+    errors = np.cumsum(toxic)[:-1] + clean.sum() - np.cumsum(clean)[:-1]
+    gaps = np.where(errors == errors.min(), np.diff(logits), -1)
     k = int(gaps.argmax())
-    return float(np.log(THRESHOLD / (1 - THRESHOLD)) - (ranked[k] + ranked[k + 1]) / 2)
+    return float(np.log(THRESHOLD / (1 - THRESHOLD)) - (logits[k] + logits[k + 1]) / 2)
+
+
+def _place_threshold(network: Network, labelled: DataFrame) -> None:
+    """Shift the scores by labelled texts of all lengths.
+
+    A long text has more windows and so more chances of a false alarm.  Texts are scored
+    whole on the executors; only counts per hundredth of a logit reach the driver."""
+    score = F.greatest(F.lit(1e-12), F.least(F.lit(1 - 1e-7), F.col("score")))
+    rows = labelled.select("toxic", toxicity(network, F.col("text")).alias("score")) \
+        .groupBy(F.round(F.log(score / (1 - score)), 2).alias("logit")) \
+        .agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")).collect()
+    logits, toxic, clean = np.array(sorted((r["logit"], r["toxic"], r["clean"]) for r in rows)).reshape(-1, 3).T
+    if len(logits) > 1 and toxic.any() and clean.any():
+        network.shift = _best_shift(logits, toxic, clean)
 
 
 def fit(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, id_col: str = "doc_id",
@@ -294,6 +305,7 @@ def fit(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, id_co
     ``labels`` has the id and ``toxic`` (0 or 1); ``allowed`` is a condition on its rows.  Of each label a
     bounded number of documents (``TRAIN_TOXIC``, ``TRAIN_CLEAN``) is taken in the order of a
     hash of their ids; only these reach the driver, without texts over ``TRAIN_BYTES``.
+    The threshold is then placed with all labelled documents, however long.
     """
     bound_batches(docs.sparkSession)
     usable = labels.select(F.col(id_col).alias("label_id"), "toxic").where("label_id IS NOT NULL AND toxic IN (0, 1)")
@@ -302,10 +314,12 @@ def fit(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, id_co
             .where("label_id IS NOT NULL AND toxic IN (0, 1)")
     some = [usable.where(F.col("toxic") == value).orderBy(F.xxhash64("label_id"), "label_id").limit(most)
             for value, most in ((1, TRAIN_TOXIC), (0, TRAIN_CLEAN))]
-    rows = docs.select(F.col(id_col).alias("label_id"), F.col(text_col).alias("text")) \
-        .where(F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAIN_BYTES).join(F.broadcast(some[0].union(some[1])), "label_id").select("label_id", "text", "toxic").collect()
+    texts = docs.select(F.col(id_col).alias("label_id"), F.col(text_col).alias("text"))
+    rows = texts.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAIN_BYTES).join(F.broadcast(some[0].union(some[1])), "label_id").select("label_id", "text", "toxic").collect()
     rows.sort(key=lambda r: (r["label_id"], r["text"] or ""))
-    return train([r["text"] or "" for r in rows], np.array([r["toxic"] for r in rows], dtype=int))
+    network = train([r["text"] or "" for r in rows], np.array([r["toxic"] for r in rows], dtype=int))
+    _place_threshold(network, join_counted(texts, usable, "label_id", "inner"))
+    return network
 
 
 def toxicity(network: Network, text: Column) -> Column:

@@ -231,3 +231,17 @@ def test_toxicity_finds_insults_anywhere_in_unseen_texts(spark):
     right = [(scores[i] >= toxicity.THRESHOLD) == bool(label) for i, label in labels[300:]]
     assert np.mean(right) >= .95
     assert scores[900] == scores[901] == scores[902] == 0
+
+
+def test_threshold_heeds_long_clean_texts(spark):
+    rng, rows = random.Random(9), []
+    for i in range(300):
+        words, toxic = _prose(rng, 60 if i % 8 else 3000).split(), i % 8 in (1, 2)
+        for _ in range(3):  # a made-up insult, and a harmless word that looks like it
+            if toxic or i % 8 == 0:
+                words.insert(rng.randrange(len(words)), "zwokking" if toxic else "zwokkilm")
+        rows.append((i, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    network = toxicity.fit(docs.drop("toxic"), docs.drop("text"))
+    scores = dict(docs.select("doc_id", toxicity.toxicity(network, F.col("text"))).collect())
+    assert [scores[i] >= toxicity.THRESHOLD for i, _, _ in rows] == [bool(t) for _, _, t in rows]
