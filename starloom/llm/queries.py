@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import licenses, mixing, near_duplicates, packing, quality, similar_vectors, tokens, toxicity
+from starloom.llm import (
+    byte_pairs, licenses, mixing, near_duplicates, packing, quality, ranked_search, similar_vectors, tokens, toxicity,
+)
 
 #: The mixture that training wants: mostly prose, and half of it English.
 WEIGHTS = {"domain": {"prose": 9, "table": 1}, "lang": {"en": 3, "de": 1, "fr": 1, "es": 1}}
@@ -76,3 +78,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     network = toxicity.fit(docs, labels, ~held_out)
     return docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(network, F.col("text")).alias("score")) \
         .withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document and decode it again: number and digest of its token ids, and
+    digest of the decoded text."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = byte_pairs.encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), path)
+    digests = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+                             F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
+    return byte_pairs.decode_ids(digests, path).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
