@@ -82,7 +82,7 @@ def reject_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     beside the facts."""
     feeds = read_feeds(spark, data_dir)
     wh, _ = jobs.batch_fact_load(spark, feeds, scratch_root(spark, "rejects"))
-    return wh.rejects().drop("batch_id", "attempt")
+    return wh.rejects().drop("loaded_by")
 
 
 def assign_sales_id(spark: SparkSession, data_dir: str) -> DataFrame:

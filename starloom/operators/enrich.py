@@ -168,9 +168,9 @@ def classify_lines(feed: DataFrame, customer_dim: DataFrame, product_lookup: Dat
     )
 
 
-def facts_of(classified: DataFrame, keep_tag: bool = False) -> DataFrame:
+def facts_of(classified: DataFrame, keep_tag: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """The fact columns of the lines that load, plus ``sale_year`` (the storage
-    partition) and, on request, the line tag."""
+    partition) and, on request, the line tag and other columns."""
     cols = [
         F.col("date_id"),
         F.col("customer_id_value").alias("customer_id"),
@@ -182,6 +182,7 @@ def facts_of(classified: DataFrame, keep_tag: bool = False) -> DataFrame:
         F.col("unit_price").try_cast(AMOUNT).alias("unit_price"),
         F.col("total_sales_amount").try_cast(AMOUNT).alias("total_sales_amount"),
         F.col("sale_year"),
+        *carry,
     ]
     if keep_tag:
         cols.append(F.col("line_tag"))

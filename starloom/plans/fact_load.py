@@ -3,19 +3,21 @@
 ``commit_batch`` is the single code path behind batch loads, incremental
 loads and every streaming micro-batch:
 
-1. skip the batch if the load log already holds it (replays change nothing);
+1. skip the batch if the commit log already holds it (replays change nothing);
 2. read the customer dimension and the product lookup afresh, so customers
    added since the last batch are found;
 3. add the lines still waiting for a customer (late-customer retries), then
    classify every line once and write the result, partitioned by outcome
-   (fact, reject, pending), into the attempt's own ``lines`` folder: that
+   (fact, reject, pending), into the load's own ``lines`` folder: that
    frozen copy is the reject and pending table, feeds the batch statistics,
    and cuts the lineage so nothing changes if a task is recomputed;
-4. under ``on_error='fail'`` raise before the log row when a line carries bad
+4. under ``on_error='fail'`` raise before the commit when a line carries bad
    data (bad_number, unknown_date, out_of_range), so nothing becomes visible;
-5. number the facts after the highest committed ``sales_id`` and write them,
-   partitioned by sale year, into the attempt's fact folder;
-6. write the load-log row last; it is what makes the attempt visible.
+5. number the facts and write them, partitioned by sale year, into the load's fact folder;
+6. add an entry to the commit log; it is what makes the load visible.
+
+Loads may overlap.  If another one commits first, the facts continue after its
+``sales_id``; no data is written again.
 """
 
 from __future__ import annotations
@@ -23,15 +25,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.enrich import DATA_ERRORS, classify_lines, facts_of, tag_lines
+from starloom.operators.enrich import DATA_ERRORS, FACT_FIELDS, classify_lines, facts_of, tag_lines
 from starloom.operators.keys import assign_sales_id
+from starloom.plans.commit_log import CommitConflict, Snapshot
 from starloom.plans.storage import (
-    LINES, LOAD_LOG, StoredWarehouse, folder_bytes, new_attempt,
+    LINES, StoredWarehouse, folder_bytes, move_folder, new_attempt, subfolders,
 )
 from starloom.schemas import FEED_FIELDS
 
@@ -70,83 +73,149 @@ class BatchResult:
     lines_pending: int = 0
 
 
+@dataclass
+class StagedLoad:
+    """The folders of a load that isn't committed yet."""
+
+    wh: StoredWarehouse
+    part: str = field(default_factory=new_attempt)
+    after_id: int = 0
+
+    @property
+    def lines_folder(self) -> str:
+        return f"lines/part={self.part}"
+
+    @property
+    def facts_folder(self) -> str:
+        return f"sales_fact/part={self.part}/after_id={self.after_id}"
+
+    def stage_lines(self, lines: DataFrame, customers: DataFrame, lookup: DataFrame, max_retries: int = 0,
+                    narrow_lookups: bool = False) -> DataFrame:
+        """Classify every line once, write the result and read it back."""
+        classified = classify_lines(lines, customers, lookup, self.wh.calendar, narrow_lookups=narrow_lookups,
+                                    carry=["retries", "is_new", "loaded_by", "first_reason"])
+        held = (F.col("reason") == F.lit("unknown_customer")) & (F.col("retries") < max_retries)
+        outcome = (F.when(F.col("reason").isNull(), F.lit("fact"))
+                   .when(held, F.lit("pending")).otherwise(F.lit("reject")))
+        path = self.wh.path(self.lines_folder)
+        classified.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
+        return self.wh.spark.read.schema(LINES).parquet(path)
+
+    def write_facts(self, facts: DataFrame, staged_bytes: int) -> None:
+        """Number the facts from 1 and write them, partitioned by sale year."""
+        numbered = assign_sales_id(facts, num_partitions=range_partitions(self.wh.spark, staged_bytes))
+        numbered.withColumnRenamed("sales_id", "place").write.mode("errorifexists") \
+            .partitionBy("sale_year").parquet(self.wh.path(self.facts_folder))
+
+    def facts_and_counts(self, staged: DataFrame):
+        """Write the facts among the staged lines, and count all of them meanwhile."""
+        is_fact = F.col("outcome") == "fact"
+        summary = staged.agg(
+            F.count_if(F.col("is_new")).cast("bigint").alias("lines_read"),
+            F.count_if(is_fact).cast("bigint").alias("facts_loaded"),
+            F.count_if(F.col("outcome") == "reject").cast("bigint").alias("lines_rejected"),
+            F.count_if(F.col("outcome") == "pending").cast("bigint").alias("lines_pending"),
+            F.coalesce(F.sum(F.when(is_fact, F.col("quantity_value"))), F.lit(0)).cast("bigint").alias("total_quantity"),
+            F.coalesce(F.sum(F.when(is_fact, F.col("total_sales_amount"))), F.lit(0)).cast("decimal(20,2)").alias("total_amount"))
+        # Both read only the frozen staged lines, so they run as concurrent jobs;
+        # either failing raises here, before the commit.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            written = pool.submit(self.write_facts, facts_of(staged.where(is_fact), keep_tag=True, carry=("loaded_by",)),
+                                  folder_bytes(self.wh.spark, self.wh.path(self.lines_folder, "outcome=fact")))
+            counted = pool.submit(summary.first)
+            written.result()
+            return counted.result().asDict()
+
+    def entry(self, state: Snapshot, stats: dict, source: str, number: int, batch_day: dt.date | None = None) -> dict:
+        """The log entry that makes the load's rows visible after those of ``state``."""
+        if self.after_id != state.last_sales_id:
+            old = self.facts_folder
+            self.after_id = state.last_sales_id
+            move_folder(self.wh.spark, self.wh.path(old), self.wh.path(self.facts_folder))
+        facts = int(stats["facts_loaded"])
+        add = {"sales_fact": [f"{self.facts_folder}/{year}" for year in subfolders(self.wh.spark, self.wh.path(self.facts_folder))]}
+        if stats["lines_rejected"]:
+            add["rejects"] = [f"{self.lines_folder}/outcome=reject"]
+        if stats["lines_pending"]:
+            add["pending"] = [f"{self.lines_folder}/outcome=pending"]
+        return {"add": add, "row": stats | {
+            "total_amount": str(stats["total_amount"]), "first_sales_id": self.after_id + 1 if facts else None,
+            "last_sales_id": self.after_id + facts, "batch_day": batch_day and batch_day.isoformat(),
+            "committed_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(),
+            "source": source, "source_batch": number, "part": self.part}}
+
+
+def new_lines(lines: DataFrame, part: str) -> DataFrame:
+    """Lines of a feed as a load takes them in."""
+    tags = ["line_tag"] if "line_tag" in lines.columns else []
+    return tag_lines(lines.select(*FEED_FIELDS, *tags)).select(
+        "*", F.lit(0).alias("retries"), F.lit(True).alias("is_new"), F.lit(part).alias("loaded_by"),
+        F.lit(None).cast("string").alias("first_reason"))
+
+
+def stop_at_bad_data(staged: DataFrame, source: str, number: int) -> None:
+    bad = staged.where(F.col("reason").isin(DATA_ERRORS)).select("reason").limit(1).collect()
+    if bad:
+        raise DataLoadError(f"batch {number} of {source}: a line would be rejected as {bad[0][0]}")
+
+
 def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
                  on_error: str = "quarantine", max_retries: int = 0,
                  batch_day: dt.date | None = None,
                  customer_dim: DataFrame | None = None,
                  before_log: Callable[[int], None] | None = None,
-                 narrow_lookups: bool = False, source: str = "batch") -> BatchResult:
+                 narrow_lookups: bool = False, source: str = "batch",
+                 product_lookup: DataFrame | None = None, replace: bool = False) -> BatchResult:
     """Load one batch of feed lines as facts, rejects and waiting lines.
 
     ``source`` names the load that the batch belongs to, and ``batch_id`` is its
-    number there: only the same batch of the same load counts as loaded before.
+    number there: only the same batch of the same load counts as loaded before.  Any number
+    of loads may run at the same time.
 
     ``max_retries`` > 0 holds lines of unknown customers for that many later
-    batches before they are rejected as unknown_customer.  ``customer_dim``
-    overrides the stored dimension (used when the customers known to a batch
-    depend on its day).  ``before_log`` is called after the data writes and
-    before the log row, the one point where a failure leaves an invisible,
+    batches before they are rejected as unknown_customer.  ``customer_dim`` and
+    ``product_lookup`` override the stored ones (used when what is known to a batch
+    depends on its day).  ``before_log`` is called after the data writes and
+    before the commit, the one point where a failure leaves an invisible,
     re-runnable attempt behind.  ``narrow_lookups`` first cuts the customer
     dimension and the lookup down to the keys of the batch (worth it when a
-    small micro-batch meets large dimensions).
+    small micro-batch meets large dimensions).  With ``replace``, the facts and rejects of all
+    earlier batches of ``source`` go as these come.
     """
-    spark = wh.spark
-    number = batch_id
-    logged, last_batch, last_id = wh.batch_state(source, number)
-    if logged:
-        return BatchResult(number, skipped=True)
-    batch_id = last_batch + 1
-    attempt = new_attempt()
-
-    fresh = tag_lines(lines.select(*FEED_FIELDS, *(["line_tag"] if "line_tag" in lines.columns
-                                                    else []))) \
-        .withColumn("retries", F.lit(0)).withColumn("is_new", F.lit(True))
-    if max_retries > 0 and last_batch >= 0:
-        waiting = (wh.pending().where(F.col("batch_id") == F.lit(last_batch))
-                   .select(*FEED_FIELDS, "line_tag", (F.col("retries") + 1).alias("retries"),
-                           F.lit(False).alias("is_new")))
-        fresh = fresh.unionByName(waiting)
-
-    customers = customer_dim if customer_dim is not None else wh.dimension("customer_dim")
-    classified = classify_lines(fresh, customers, wh.product_lookup(), wh.calendar,
-                                carry=["retries", "is_new"], narrow_lookups=narrow_lookups)
-    held = (F.col("reason") == F.lit("unknown_customer")) & (F.col("retries") < max_retries)
-    outcome = (F.when(F.col("reason").isNull(), F.lit("fact"))
-               .when(held, F.lit("pending")).otherwise(F.lit("reject")))
-    # One pass over the batch: every classified line is written once, frozen,
-    # into the attempt's own folder; rejects and waiting lines are read from
-    # there, and only facts are rewritten (with their keys).
-    staged_path = wh.batch_path("lines", batch_id, attempt)
-    classified.withColumn("outcome", outcome).write.mode("errorifexists") \
-        .partitionBy("outcome").parquet(staged_path)
-    staged = spark.read.schema(LINES).parquet(staged_path)
-
+    state = wh.log.read()
+    if state.has_loaded(source, batch_id):
+        return BatchResult(batch_id, skipped=True)
+    load = StagedLoad(wh, after_id=state.last_sales_id)
+    taken = state.folders.get("pending", []) if max_retries > 0 else []
+    fresh = new_lines(lines, load.part)
+    if taken:
+        fresh = fresh.unionByName(wh.stored_rows("pending", LINES, state).select(
+            *FEED_FIELDS, "line_tag", (F.col("retries") + 1).alias("retries"), F.lit(False).alias("is_new"),
+            "loaded_by", "first_reason"))
+    staged = load.stage_lines(fresh, wh.dimension("customer_dim") if customer_dim is None else customer_dim,
+                              wh.product_lookup() if product_lookup is None else product_lookup, max_retries, narrow_lookups)
     if on_error == "fail":
-        bad = staged.where(F.col("reason").isin(DATA_ERRORS)).select("reason").limit(1).collect()
-        if bad:
-            raise DataLoadError(f"batch {batch_id}: a line would be rejected as {bad[0][0]}")
-
-    is_fact = F.col("outcome") == "fact"
-    summary = staged.agg(
-        F.count_if(F.col("is_new")).cast("bigint").alias("lines_read"),
-        F.count_if(is_fact).cast("bigint").alias("facts_loaded"),
-        F.count_if(F.col("outcome") == "reject").cast("bigint").alias("lines_rejected"),
-        F.count_if(F.col("outcome") == "pending").cast("bigint").alias("lines_pending"),
-        F.coalesce(F.sum(F.when(is_fact, F.col("quantity_value"))), F.lit(0))
-        .cast("bigint").alias("total_quantity"),
-        F.coalesce(F.sum(F.when(is_fact, F.col("total_sales_amount"))), F.lit(0))
-        .cast("decimal(20,2)").alias("total_amount"),
-    )
-    # Both read only the frozen staged lines, so they run as concurrent jobs;
-    # either failing raises here, before the log row.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        written = pool.submit(
-            _write_facts, wh, facts_of(staged.where(is_fact), keep_tag=True), batch_id,
-            attempt, last_id, folder_bytes(spark, staged_path + "/outcome=fact"))
-        counted = pool.submit(summary.first)
-        written.result()
-        stats = counted.result()
-    return _log_batch(wh, batch_id, attempt, last_id, stats, batch_day, before_log, source, number)
+        stop_at_bad_data(staged, source, batch_id)
+    stats = load.facts_and_counts(staged)
+    if before_log is not None:
+        before_log(batch_id)
+
+    def entry(now: Snapshot) -> dict | None:
+        if now.has_loaded(source, batch_id):
+            return None
+        if not set(taken) <= set(now.folders.get("pending", [])):
+            raise CommitConflict("another load has taken up the waiting lines")
+        old = [row["part"] for row in now.rows if row["source"] == source] if replace else []
+        return load.entry(now, stats, source, batch_id, batch_day) | {"drop": taken, "withdraw": old}
+
+    try:
+        committed = wh.log.commit(entry)
+    except CommitConflict:
+        return commit_batch(wh, lines, batch_id, on_error, max_retries, batch_day, customer_dim, before_log,
+                            narrow_lookups, source, product_lookup, replace)
+    if committed is None:
+        return BatchResult(batch_id, skipped=True)
+    return BatchResult(batch_id, False, *[int(stats[k]) for k in ("lines_read", "facts_loaded", "lines_rejected", "lines_pending")])
 
 
 def append_facts(wh: StoredWarehouse, facts: DataFrame, batch_id: int,
@@ -155,63 +224,32 @@ def append_facts(wh: StoredWarehouse, facts: DataFrame, batch_id: int,
     """Append already-built facts (the nine fact columns and ``sale_year``)
     as one all-or-nothing batch, numbering them after the highest committed
     ``sales_id``.  A batch of the same ``source`` already in the log is skipped."""
-    spark = wh.spark
-    number = batch_id
-    logged, last_batch, last_id = wh.batch_state(source, number)
-    if logged:
-        return BatchResult(number, skipped=True)
-    batch_id = last_batch + 1
-    attempt = new_attempt()
-    staged_path = wh.batch_path("fact_staging", batch_id, attempt)
-    facts.write.mode("errorifexists").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    _write_facts(wh, staged, batch_id, attempt, last_id, folder_bytes(spark, staged_path))
+    state = wh.log.read()
+    if state.has_loaded(source, batch_id):
+        return BatchResult(batch_id, skipped=True)
+    load = StagedLoad(wh, after_id=state.last_sales_id)
+    staged_path = wh.path(f"fact_staging/part={load.part}")
+    facts.withColumn("loaded_by", F.lit(load.part)).write.mode("errorifexists").parquet(staged_path)
+    staged = wh.spark.read.parquet(staged_path)
+    load.write_facts(staged.select(*FACT_FIELDS, "sale_year", "loaded_by"), folder_bytes(wh.spark, staged_path))
     stats = staged.agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines_read"),
-        F.count(F.lit(1)).cast("bigint").alias("facts_loaded"),
-        F.lit(0).cast("bigint").alias("lines_rejected"),
-        F.lit(0).cast("bigint").alias("lines_pending"),
+        F.count(F.lit(1)).alias("lines_read"), F.count(F.lit(1)).alias("facts_loaded"),
+        F.lit(0).alias("lines_rejected"), F.lit(0).alias("lines_pending"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
-        F.coalesce(F.sum("total_sales_amount"), F.lit(0)).cast("decimal(20,2)")
-        .alias("total_amount"),
-    ).first()
-    return _log_batch(wh, batch_id, attempt, last_id, stats, None, before_log, source, number)
-
-
-def _write_facts(wh: StoredWarehouse, facts: DataFrame, batch_id: int, attempt: str,
-                 last_id: int, staged_bytes: int) -> None:
-    """Number the facts after ``last_id`` and write them, partitioned by sale
-    year, into the attempt's fact folder."""
-    numbered = assign_sales_id(facts, start=last_id,
-                               num_partitions=range_partitions(wh.spark, staged_bytes))
-    numbered.write.mode("errorifexists").partitionBy("sale_year") \
-        .parquet(wh.batch_path("sales_fact", batch_id, attempt))
-
-
-def _log_batch(wh: StoredWarehouse, batch_id: int, attempt: str, last_id: int, stats,
-               batch_day: dt.date | None, before_log: Callable[[int], None] | None,
-               source: str, number: int) -> BatchResult:
-    """Write the batch's load-log row - the commit point."""
-    facts_loaded = int(stats["facts_loaded"])
-    row = (int(stats["lines_read"]), facts_loaded, int(stats["lines_rejected"]),
-           int(stats["lines_pending"]), int(stats["total_quantity"]), stats["total_amount"],
-           last_id + 1 if facts_loaded else None, last_id + facts_loaded,
-           batch_day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), source, number)
+        F.coalesce(F.sum("total_sales_amount"), F.lit(0)).cast("decimal(20,2)").alias("total_amount")).first().asDict()
     if before_log is not None:
-        before_log(number)
-    wh.spark.createDataFrame([row], LOAD_LOG).coalesce(1).write.mode("errorifexists") \
-        .parquet(wh.batch_path("load_log", batch_id, attempt))
-    return BatchResult(number, False, row[0], row[1], row[2], row[3])
+        before_log(batch_id)
+    done = wh.log.commit(lambda now: None if now.has_loaded(source, batch_id) else load.entry(now, stats, source, batch_id))
+    return BatchResult(batch_id, done is None, *([stats["facts_loaded"]] * 2 if done else []))
 
 
 def load_summary(wh: StoredWarehouse) -> DataFrame:
     """Lines read, facts loaded, lines rejected and lines still pending over
-    all committed batches, with the loaded quantity and amount."""
-    return wh.load_log().agg(
+    all committed loads that weren't replaced, with the loaded quantity and amount."""
+    return wh.load_log().where("not replaced").agg(
         F.coalesce(F.sum("lines_read"), F.lit(0)).cast("bigint").alias("lines_read"),
         F.coalesce(F.sum("facts_loaded"), F.lit(0)).cast("bigint").alias("facts_loaded"),
         F.coalesce(F.sum("lines_rejected"), F.lit(0)).cast("bigint").alias("lines_rejected"),
-        F.coalesce(F.max_by("lines_pending", "batch_id"), F.lit(0)).cast("bigint")
-        .alias("lines_pending"),
+        F.lit(wh.pending().count()).cast("bigint").alias("lines_pending"),
         F.coalesce(F.sum("total_quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
         F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("total_amount"))

@@ -42,7 +42,7 @@ def batch_fact_load(spark: SparkSession, feeds: RawFeeds, root: str,
     one again adds nothing, another one is added to what is stored.
     """
     wh = create_warehouse(spark, root, calendar)
-    if wh.batch_state(delivery, 0)[0]:
+    if wh.log.read().has_loaded(delivery, 0):
         return wh, BatchResult(0, skipped=True)
     load_master_dimensions(wh, feeds.customer_master, feeds.product_master)
     return wh, commit_batch(wh, feeds.txn_feed, batch_id=0, on_error=on_error, source=delivery)

@@ -6,25 +6,27 @@ Layout::
     <root>/product_lookup/load=<id>/            (rebuilt by every master load)
     <root>/master_rejects/load=<id>/            (quarantined master rows)
     <root>/master_log/load=<id>/                (one row per committed master load)
-    <root>/sales_fact/batch_id=<n>/attempt=<a>/sale_year=<y>/
-    <root>/lines/batch_id=<n>/attempt=<a>/outcome=fact|reject|pending/
-    <root>/load_log/batch_id=<n>/attempt=<a>/   (one row per committed batch)
+    <root>/sales_fact/part=<p>/after_id=<n>/sale_year=<y>/
+    <root>/lines/part=<p>/outcome=fact|reject|pending/
+    <root>/commits/                             (what readers see; see ``commit_log``)
 
 ``lines`` holds every classified line of a batch once; its ``reject`` and
-``pending`` partitions are the reject table and the lines waiting for a
-customer.  Fact batches commit all or nothing without deleting anything: an
-attempt writes into folders of its own, and only the load-log row, written
-last, makes them visible.  Readers keep the attempt
-named by the log, so the leftovers of a failed attempt are never read, a
-rerun of the batch simply writes a new attempt, and a batch already in the log
-is skipped.  The log also carries the highest ``sales_id`` of each batch, so
-the next batch continues the key without scanning the fact table.
+``pending`` folders are the reject table and the lines waiting for a customer.
+A load writes into folders of its own, and only its entry in the commit log makes them
+visible, all at once.  The leftovers of a failed load are never read, a rerun writes new
+ones, and a batch already in the log is skipped.
+
+Facts are stored with their ``place`` in the batch.  ``sales_id`` is that place after the
+highest id committed before, which the folder's name tells: when another load commits
+first, only that name changes.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +34,11 @@ from pyspark.sql import types as T
 
 from starloom import schemas
 from starloom.functions.calendar import Calendar
+from starloom.plans.commit_log import CommitLog, Snapshot, hadoop_path
 from starloom.plans.warehouse import Warehouse
 
 DIMENSION_TABLES = ["customer_dim", "product_dim", "store_dim", "supplier_dim", "time_dim"]
-BATCH_TABLES = ["sales_fact", "lines", "load_log"]
+BATCH_TABLES = ["sales_fact", "lines", "commits"]
 
 LOAD_LOG = T.StructType([
     T.StructField("lines_read", T.LongType()),
@@ -51,6 +54,11 @@ LOAD_LOG = T.StructType([
     # Which load a batch belongs to, and its number there.
     T.StructField("source", T.StringType()),
     T.StructField("source_batch", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    # The folder that the load wrote, which also marks its rows.
+    T.StructField("part", T.StringType()),
+    # A replaced load counts no more.
+    T.StructField("replaced", T.BooleanType()),
 ])
 # Classified lines of a batch attempt, partitioned by outcome.
 LINES = T.StructType(schemas.TXN_FEED.fields + [
@@ -67,8 +75,16 @@ LINES = T.StructType(schemas.TXN_FEED.fields + [
     T.StructField("unit_price", T.DecimalType(26, 2)),
     T.StructField("total_sales_amount", T.DecimalType(26, 2)),
     T.StructField("sale_year", T.IntegerType()),
+    # Why a line that is tried again was rejected at first.
+    T.StructField("first_reason", T.StringType()),
+    T.StructField("loaded_by", T.StringType()),
     T.StructField("outcome", T.StringType()),
 ])
+# Facts as stored: the load that brought each, and its place there instead of its id.
+STORED_FACTS = T.StructType([
+    *[f for f in schemas.SALES_FACT.fields if f.name != "sales_id"],
+    T.StructField("place", T.LongType()), T.StructField("loaded_by", T.StringType()),
+    T.StructField("after_id", T.LongType()), T.StructField("sale_year", T.IntegerType())])
 MASTER_LOG = T.StructType([
     T.StructField("load", T.StringType()),
     T.StructField("customer_rows", T.LongType()),
@@ -76,28 +92,34 @@ MASTER_LOG = T.StructType([
     T.StructField("rejected_rows", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
-_BATCH_KEYS = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path`` (0 when it does not exist)."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the partition folders in a written table."""
+    p, fs = hadoop_path(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory() and "=" in f.getPath().getName())
+
+
+def move_folder(spark: SparkSession, path: str, to: str) -> None:
+    """Rename a folder that this process has written and nobody reads yet."""
+    p, fs = hadoop_path(spark, path)
+    if not fs.rename(p, hadoop_path(spark, to)[0]):
+        raise OSError(f"cannot rename {path} to {to}")
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     fs.mkdirs(p)
 
 
@@ -112,6 +134,11 @@ class StoredWarehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
+    @property
+    def home(self) -> str:
+        """The folder under which the warehouse was first created."""
+        return self.root.rstrip("/").split("/rebuilt/")[0]
+
     # -- plain tables -------------------------------------------------------
 
     def read_table(self, name: str, schema: T.StructType) -> DataFrame:
@@ -122,11 +149,11 @@ class StoredWarehouse:
         return self.read_table(name, schema)
 
     def master_rejects(self) -> DataFrame:
-        """Quarantined master rows of every committed master load."""
+        """Master rows that the latest committed master load has quarantined."""
         rows = self.spark.read.schema(T.StructType(
             schemas.MASTER_REJECTS.fields + [T.StructField("load", T.StringType())])
         ).parquet(self.path("master_rejects"))
-        return rows.join(self.master_log().select("load"), "load", "left_semi")
+        return self._of_latest_load(rows)
 
     def master_log(self) -> DataFrame:
         """One row per committed master load."""
@@ -137,70 +164,55 @@ class StoredWarehouse:
         rows = self.spark.read.schema(T.StructType(
             schemas.PRODUCT_LOOKUP.fields + [T.StructField("load", T.StringType())])
         ).parquet(self.path("product_lookup"))
+        return self._of_latest_load(rows).drop("load")
+
+    def _of_latest_load(self, rows: DataFrame) -> DataFrame:
         # A single row: the id of the latest master load.
         latest = self.master_log().agg(F.max("load").alias("load"))
-        return rows.join(F.broadcast(latest), "load", "left_semi").drop("load")
+        return rows.join(F.broadcast(latest), "load", "left_semi")
 
     # -- batch tables -------------------------------------------------------
 
-    def _batch_table(self, name: str, schema: T.StructType, *extra: T.StructField) -> DataFrame:
-        full = T.StructType(list(schema.fields) + _BATCH_KEYS + list(extra))
-        return self.spark.read.schema(full).parquet(self.path(name))
+    @property
+    def log(self) -> CommitLog:
+        return CommitLog(self.spark, self.path("commits"))
+
+    def stored_rows(self, table: str, schema: T.StructType, state: Snapshot | None = None) -> DataFrame:
+        """The rows that readers see of a table, as stored."""
+        state = state or self.log.read()
+        folders = state.folders.get(table, [])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        base = self.path(folders[0].split("/")[0])
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*[self.path(f) for f in folders])
+        return rows.where(~F.col("loaded_by").isin(state.withdrawn)) if state.withdrawn else rows
 
     def load_log(self) -> DataFrame:
-        """One row per committed batch (the first attempt logged, should a
-        batch ever be logged twice)."""
-        raw = self._batch_table("load_log", LOAD_LOG)
-        return (raw.groupBy("batch_id")
-                .agg(F.min_by(F.struct(*[c for c in raw.columns if c != "batch_id"]),
-                              F.col("attempt")).alias("_r"))
-                .select("batch_id", "_r.*"))
-
-    def committed(self) -> DataFrame:
-        return self.load_log().select("batch_id", "attempt")
-
-    def _visible(self, name: str, schema: T.StructType, *extra: T.StructField) -> DataFrame:
-        rows = self._batch_table(name, schema, *extra)
-        # One row per committed batch; the planner broadcasts it once measured.
-        return rows.join(self.committed(), ["batch_id", "attempt"], "left_semi")
-
-    def sales_fact(self) -> DataFrame:
-        """Committed facts with ``sales_id``, ``sale_year`` and ``batch_id``."""
-        return self._visible("sales_fact", schemas.SALES_FACT,
-                             T.StructField("sale_year", T.IntegerType()))
-
-    def lines(self) -> DataFrame:
-        """Committed classified lines with their outcome."""
-        full = T.StructType(list(LINES.fields) + _BATCH_KEYS)
-        rows = self.spark.read.schema(full).parquet(self.path("lines"))
-        return rows.join(self.committed(), ["batch_id", "attempt"], "left_semi")
+        """One row per committed load."""
+        state = self.log.read()
+        gone = set(state.withdrawn)
+        rows = [tuple(_from_json(f, row.get(f.name)) for f in LOAD_LOG.fields[:-1]) + (row["part"] in gone,)
+                for row in state.rows]
+        return self.spark.createDataFrame(rows, LOAD_LOG)
+
+    def sales_fact(self, state: Snapshot | None = None) -> DataFrame:
+        """Committed facts with ``sales_id``, ``sale_year`` and the load that brought them."""
+        rows = self.stored_rows("sales_fact", STORED_FACTS, state)
+        return rows.select((F.col("after_id") + F.col("place")).alias("sales_id"),
+                           *[c for c in rows.columns if c not in ("after_id", "place")])
 
     def rejects(self) -> DataFrame:
         """Committed rejected lines: the six feed fields and the reason."""
-        return (self.lines().where(F.col("outcome") == "reject")
-                .select(*schemas.FEED_FIELDS, "reason", "batch_id", "attempt"))
+        return self.stored_rows("rejects", LINES).select(*schemas.FEED_FIELDS, "reason", "loaded_by")
 
     def pending(self) -> DataFrame:
-        """Lines still waiting for their customer after each committed batch."""
-        return (self.lines().where(F.col("outcome") == "pending")
-                .select(*schemas.FEED_FIELDS, "retries", "line_tag", "batch_id", "attempt"))
+        """Lines that still wait for their customer."""
+        return self.stored_rows("pending", LINES).select(*schemas.FEED_FIELDS, "retries", "line_tag", "loaded_by")
 
     def last_batch(self) -> tuple[int, int]:
-        """(highest committed batch id or -1, highest committed sales_id or 0)."""
-        row = self.load_log().agg(F.max("batch_id"), F.max("last_sales_id")).first()
-        return (-1 if row[0] is None else int(row[0]), 0 if row[1] is None else int(row[1]))
-
-    def batch_state(self, source: str, number: int) -> tuple[bool, int, int]:
-        """In one read of the log: whether batch ``number`` of ``source`` is logged,
-        the highest committed batch id (-1 if none) and the highest committed sales_id."""
-        row = self.load_log().agg(
-            F.max((F.col("source") == source) & (F.col("source_batch") == number)), F.max("batch_id"),
-            F.max("last_sales_id")).first()
-        return (bool(row[0]), -1 if row[1] is None else int(row[1]),
-                0 if row[2] is None else int(row[2]))
-
-    def batch_path(self, table: str, batch_id: int, attempt: str) -> str:
-        return self.path(table, f"batch_id={batch_id}", f"attempt={attempt}")
+        """(number of the last committed load or -1, highest committed sales_id or 0)."""
+        state = self.log.read()
+        return max([row["batch_id"] for row in state.rows], default=-1), state.last_sales_id
 
     def warehouse(self) -> Warehouse:
         """The stored tables as a ``Warehouse`` handle for the reports."""
@@ -210,37 +222,50 @@ class StoredWarehouse:
             store_dim=self.dimension("store_dim"),
             supplier_dim=self.dimension("supplier_dim"),
             time_dim=self.dimension("time_dim"),
-            sales_fact=self.sales_fact().drop("batch_id", "attempt"),
+            sales_fact=self.sales_fact().drop("loaded_by"),
             product_lookup=self.product_lookup(),
-            rejects=self.rejects().drop("batch_id", "attempt"),
+            rejects=self.rejects().drop("loaded_by"),
             calendar=self.calendar,
         )
 
 
+def _from_json(field: T.StructField, value):
+    """A value of the commit log as the load log's column wants it."""
+    if value is None:
+        return None
+    if isinstance(field.dataType, T.DecimalType):
+        return Decimal(value)
+    if isinstance(field.dataType, T.DateType):
+        return dt.date.fromisoformat(value)
+    return dt.datetime.fromisoformat(value) if isinstance(field.dataType, T.TimestampType) else value
+
+
 def new_attempt() -> str:
     return uuid.uuid4().hex[:12]
 
 
 def new_load_id() -> str:
     """Sortable id of a master load: UTC time, then a random suffix."""
-    import datetime as dt
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
 
 
 def create_warehouse(spark: SparkSession, root: str,
                      calendar: Calendar = Calendar()) -> StoredWarehouse:
-    """Create the warehouse tables under ``root`` if they are missing.
+    """Create the warehouse tables under ``root`` if they are missing, and open them.
 
     Existing tables are kept as they are, so running it again is harmless and
-    a stopped load resumes where it was.  A fresh warehouse is a new root.
+    a stopped load resumes where it was.  A warehouse that was rebuilt is opened where it
+    lies now; see ``upkeep.rebuild_warehouse``.
     """
     wh = StoredWarehouse(spark, root, calendar)
     for name in DIMENSION_TABLES:
         if not path_exists(spark, wh.path(name)):
             schema = schemas.DIMENSIONS[name][0]
-            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(wh.path(name))
+            spark.createDataFrame([], schema).write.mode("ignore").parquet(wh.path(name))
     for name in BATCH_TABLES + ["master_rejects", "master_log", "product_lookup"]:
         make_dirs(spark, wh.path(name))
+    while moved_to := wh.log.read().moved_to:
+        wh = StoredWarehouse(spark, moved_to, calendar)
     return wh
 
 
