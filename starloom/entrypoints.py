@@ -19,8 +19,7 @@ from starloom.operators import dimensions as dims
 from starloom.operators.enrich import classify_lines
 from starloom.operators.keys import assign_sales_id as _assign_ids
 from starloom.operators.quality import check_constraints
-from starloom.plans import analyses
-from starloom.plans import jobs
+from starloom.plans import analyses, jobs, sales_checks, upkeep
 from starloom.plans.fact_load import DataLoadError, load_summary as _load_summary
 from starloom.plans.master_load import (
     load_master_dimensions as _load_masters, reload_store_supplier,
@@ -146,11 +145,28 @@ def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stored_facts(wh)
 
 
+#: When the second and the third delivery begin.
+DELIVERY_CUTS = [dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc) for year in (2018, 2021)]
+
+
+def _delivered(spark: SparkSession, data_dir: str):
+    return jobs.load_deliveries(spark, read_feeds(spark, data_dir), scratch_root(spark, "deliveries"), DELIVERY_CUTS)
+
+
 def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load three successive deliveries, cut at 2018 and 2021, into one warehouse."""
-    cuts = [dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc) for year in (2018, 2021)]
-    return jobs.stored_facts(jobs.load_deliveries(
-        spark, read_feeds(spark, data_dir), scratch_root(spark, "deliveries"), cuts))
+    return jobs.stored_facts(_delivered(spark, data_dir))
+
+
+def retry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load three deliveries, then try all rejected lines again with the complete masters."""
+    return upkeep.retry_rejects(_delivered(spark, data_dir))
+
+
+def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load three deliveries, rebuild the warehouse from all rows, and compare the years."""
+    old = _delivered(spark, data_dir)
+    return upkeep.compare_years(old, upkeep.rebuild_warehouse(spark, read_feeds(spark, data_dir), old.root))
 
 
 def master_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,6 +262,22 @@ def store_quarterly_sales(spark, data_dir):
     return analyses.store_quarterly_sales(_wh(spark, data_dir))
 
 
+def customer_retention(spark, data_dir):
+    """How many customers of each first month buy again in later months."""
+    return sales_checks.customer_retention(_wh(spark, data_dir).sales_fact)
+
+
+def implausible_quantities(spark, data_dir):
+    """Sales of far more units than the product usually sells."""
+    return sales_checks.implausible_quantities(_wh(spark, data_dir).sales_fact)
+
+
+def sales_at_historic_prices(spark, data_dir):
+    """Every sale at the price, store and supplier valid on its day."""
+    return sales_checks.sales_at_historic_prices(
+        _wh(spark, data_dir).sales_fact, read_feeds(spark, data_dir).product_master)
+
+
 # -- daily loads with late customers -------------------------------------------
 
 def _daily_load(spark: SparkSession, data_dir: str):

@@ -53,18 +53,25 @@ def csv_fact_load(spark: SparkSession, folder: str, root: str) -> StoredWarehous
     return batch_fact_load(spark, read_csv_feeds(spark, folder), root)[0]
 
 
-def load_deliveries(spark: SparkSession, feeds: RawFeeds, root: str, cuts: list[dt.datetime]) -> StoredWarehouse:
-    """Load the feeds as successive deliveries, cut at the given landing times.
+def deliveries(feeds: RawFeeds, cuts: list[dt.datetime]) -> list[tuple[str, RawFeeds]]:
+    """Cut the feeds into named deliveries at the given landing times.
 
-    Each brings the lines landed since the last one and both masters as they were
+    Each holds the lines landed since the last one and both masters as they were
     complete by then."""
-    landed = F.col("landed_at")
+    landed, parts = F.col("landed_at"), []
     for number, (start, end) in enumerate(zip([None, *cuts], [*cuts, None])):
         before = F.lit(True) if end is None else landed < F.lit(end)
         since = F.lit(True) if start is None else landed >= F.lit(start)
-        part = RawFeeds(customer_master=feeds.customer_master.where(before),
-                        product_master=feeds.product_master.where(before), txn_feed=feeds.txn_feed.where(before & since))
-        wh, _ = batch_fact_load(spark, part, root, delivery=f"delivery {number}")
+        parts.append((f"delivery {number}", RawFeeds(
+            customer_master=feeds.customer_master.where(before),
+            product_master=feeds.product_master.where(before), txn_feed=feeds.txn_feed.where(before & since))))
+    return parts
+
+
+def load_deliveries(spark: SparkSession, feeds: RawFeeds, root: str, cuts: list[dt.datetime]) -> StoredWarehouse:
+    """Load the feeds as successive deliveries, cut at the given landing times."""
+    for name, part in deliveries(feeds, cuts):
+        wh, _ = batch_fact_load(spark, part, root, delivery=name)
     return wh
 
 

@@ -6,11 +6,14 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from starloom import entrypoints
 from starloom.plans import jobs, upkeep
 from starloom.plans.commit_log import SUMMARY_EVERY, CommitConflict, CommitLog, WarehouseMoved
 from starloom.plans.fact_load import commit_batch, load_summary
 from starloom.plans.storage import create_warehouse
-from tests.builders import customers, feed, products, simple_feeds
+from tests.builders import customers, products, simple_feeds
+from tests.conftest import data_dir
+from tests.helpers import as_multiset
 
 LINES = [("1", "1", "P1", "1", "2020-01-01"), ("2", "2", "P2", "3", "2020-02-01"), ("3", "9", "P1", "1", "2021-01-01"),
          ("4", "1", "P1", "two", "2020-01-01"), ("5", "3", "P2", "1", "2021-02-01")]
@@ -147,3 +150,15 @@ def test_rebuild_gives_way_to_a_load(spark, scratch, monkeypatch):
     with pytest.raises(CommitConflict):
         upkeep.rebuild_warehouse(spark, feeds, scratch)
     assert create_warehouse(spark, scratch).root == wh.root and len(_facts(wh)) == 6
+
+
+def test_retried_and_rebuilt_deliveries_equal_one_load(spark):
+    folder = data_dir("odd")
+    tried = entrypoints.retry_rejects(spark, folder).collect()
+    rejects = entrypoints.reject_rows(spark, folder).collect()
+    still = [tuple(r[:6]) + (r.reason,) for r in tried if r.reason]
+    assert as_multiset(still) == as_multiset(rejects) and len(tried) > len(still)
+    years = entrypoints.rebuild_warehouse(spark, folder).collect()
+    facts = entrypoints.sales_fact(spark, folder)
+    assert sum(r.facts_after for r in years) == facts.count()
+    assert sum(r.amount_after for r in years) == facts.agg(F.sum("total_sales_amount")).first()[0]
