@@ -316,12 +316,12 @@ def embedded_database_url(label: str = "warehouse") -> str:
 
 
 def _export(spark: SparkSession, data_dir: str, url: str, driver: str | None) -> None:
-    from starloom.sources.jdbc import write_tables
+    from starloom.sources.jdbc import publish_tables
     feeds = read_feeds(spark, data_dir)
     wh, _ = jobs.batch_fact_load(spark, feeds, scratch_root(spark, "export"))
     tables = {name: wh.dimension(name) for name in WAREHOUSE_TABLES[:-1]}
     tables["sales_fact"] = jobs.stored_facts(wh)
-    write_tables(tables, url, driver=driver)
+    publish_tables(tables, url, driver=driver)
 
 
 def export_warehouse_jdbc(spark: SparkSession, data_dir: str, url: str | None = None,

@@ -324,7 +324,12 @@ def store_quarterly_sales(wh: Warehouse, register: bool = True) -> DataFrame:
     per_store = (wh.sales_fact.join(_time(wh, "quarter"), "date_id")
                  .groupBy("store_id", "quarter")
                  .agg(F.sum(AMT).cast(TOTAL).alias("total_sales")))
-    out = (per_store.join(wh.store_dim, "store_id")
+    return store_quarter_rows(per_store, wh.store_dim, register)
+
+
+def store_quarter_rows(per_store: DataFrame, store_dim: DataFrame, register: bool = True) -> DataFrame:
+    """The report ``store_quarterly_sales`` from sums per store and quarter."""
+    out = (per_store.join(store_dim, "store_id")
            .select("store_id", "store_name", "quarter", "total_sales")
            .orderBy("store_name", "quarter", "store_id"))
     if register:

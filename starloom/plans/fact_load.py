@@ -30,6 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.calendar import quarter_label
 from starloom.operators.enrich import DATA_ERRORS, FACT_FIELDS, classify_lines, facts_of, tag_lines
 from starloom.operators.keys import assign_sales_id
 from starloom.plans.commit_log import CommitConflict, Snapshot
@@ -89,6 +90,10 @@ class StagedLoad:
     def facts_folder(self) -> str:
         return f"sales_fact/part={self.part}/after_id={self.after_id}"
 
+    @property
+    def sums_folder(self) -> str:
+        return f"store_sums/part={self.part}"
+
     def stage_lines(self, lines: DataFrame, customers: DataFrame, lookup: DataFrame, max_retries: int = 0,
                     narrow_lookups: bool = False) -> DataFrame:
         """Classify every line once, write the result and read it back."""
@@ -107,6 +112,13 @@ class StagedLoad:
         numbered.withColumnRenamed("sales_id", "place").write.mode("errorifexists") \
             .partitionBy("sale_year").parquet(self.wh.path(self.facts_folder))
 
+    def write_sums(self, facts: DataFrame) -> None:
+        """Write what the facts add to the store quarterly view."""
+        quarter = quarter_label(F.floor(F.col("date_id") / 100) % 100)
+        facts.groupBy("store_id", quarter.alias("quarter"), "loaded_by") \
+            .agg(F.sum("total_sales_amount").cast("decimal(20,2)").alias("total_sales")) \
+            .coalesce(1).write.mode("errorifexists").parquet(self.wh.path(self.sums_folder))
+
     def facts_and_counts(self, staged: DataFrame):
         """Write the facts among the staged lines, and count all of them meanwhile."""
         is_fact = F.col("outcome") == "fact"
@@ -117,13 +129,16 @@ class StagedLoad:
             F.count_if(F.col("outcome") == "pending").cast("bigint").alias("lines_pending"),
             F.coalesce(F.sum(F.when(is_fact, F.col("quantity_value"))), F.lit(0)).cast("bigint").alias("total_quantity"),
             F.coalesce(F.sum(F.when(is_fact, F.col("total_sales_amount"))), F.lit(0)).cast("decimal(20,2)").alias("total_amount"))
-        # Both read only the frozen staged lines, so they run as concurrent jobs;
-        # either failing raises here, before the commit.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            written = pool.submit(self.write_facts, facts_of(staged.where(is_fact), keep_tag=True, carry=("loaded_by",)),
+        facts = facts_of(staged.where(is_fact), keep_tag=True, carry=("loaded_by",))
+        # All read only the frozen staged lines, so they run as concurrent jobs;
+        # any that fails raises here, before the commit.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            summed = pool.submit(self.write_sums, facts)
+            written = pool.submit(self.write_facts, facts,
                                   folder_bytes(self.wh.spark, self.wh.path(self.lines_folder, "outcome=fact")))
             counted = pool.submit(summary.first)
             written.result()
+            summed.result()
             return counted.result().asDict()
 
     def entry(self, state: Snapshot, stats: dict, source: str, number: int, batch_day: dt.date | None = None) -> dict:
@@ -134,6 +149,8 @@ class StagedLoad:
             move_folder(self.wh.spark, self.wh.path(old), self.wh.path(self.facts_folder))
         facts = int(stats["facts_loaded"])
         add = {"sales_fact": [f"{self.facts_folder}/{year}" for year in subfolders(self.wh.spark, self.wh.path(self.facts_folder))]}
+        if facts:
+            add["store_sums"] = [self.sums_folder]
         if stats["lines_rejected"]:
             add["rejects"] = [f"{self.lines_folder}/outcome=reject"]
         if stats["lines_pending"]:
@@ -232,6 +249,7 @@ def append_facts(wh: StoredWarehouse, facts: DataFrame, batch_id: int,
     facts.withColumn("loaded_by", F.lit(load.part)).write.mode("errorifexists").parquet(staged_path)
     staged = wh.spark.read.parquet(staged_path)
     load.write_facts(staged.select(*FACT_FIELDS, "sale_year", "loaded_by"), folder_bytes(wh.spark, staged_path))
+    load.write_sums(staged)
     stats = staged.agg(
         F.count(F.lit(1)).alias("lines_read"), F.count(F.lit(1)).alias("facts_loaded"),
         F.lit(0).alias("lines_rejected"), F.lit(0).alias("lines_pending"),

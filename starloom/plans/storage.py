@@ -8,6 +8,7 @@ Layout::
     <root>/master_log/load=<id>/                (one row per committed master load)
     <root>/sales_fact/part=<p>/after_id=<n>/sale_year=<y>/
     <root>/lines/part=<p>/outcome=fact|reject|pending/
+    <root>/store_sums/part=<p>/                 (each load's sales per store and quarter)
     <root>/commits/                             (what readers see; see ``commit_log``)
 
 ``lines`` holds every classified line of a batch once; its ``reject`` and
@@ -38,7 +39,7 @@ from starloom.plans.commit_log import CommitLog, Snapshot, hadoop_path
 from starloom.plans.warehouse import Warehouse
 
 DIMENSION_TABLES = ["customer_dim", "product_dim", "store_dim", "supplier_dim", "time_dim"]
-BATCH_TABLES = ["sales_fact", "lines", "commits"]
+BATCH_TABLES = ["sales_fact", "lines", "store_sums", "commits"]
 
 LOAD_LOG = T.StructType([
     T.StructField("lines_read", T.LongType()),
@@ -85,6 +86,10 @@ STORED_FACTS = T.StructType([
     *[f for f in schemas.SALES_FACT.fields if f.name != "sales_id"],
     T.StructField("place", T.LongType()), T.StructField("loaded_by", T.StringType()),
     T.StructField("after_id", T.LongType()), T.StructField("sale_year", T.IntegerType())])
+# Sums that each load brings to the store quarterly view.
+STORE_SUMS = T.StructType([
+    T.StructField("store_id", T.IntegerType()), T.StructField("quarter", T.StringType()),
+    T.StructField("loaded_by", T.StringType()), T.StructField("total_sales", T.DecimalType(20, 2))])
 MASTER_LOG = T.StructType([
     T.StructField("load", T.StringType()),
     T.StructField("customer_rows", T.LongType()),
@@ -201,6 +206,11 @@ class StoredWarehouse:
         return rows.select((F.col("after_id") + F.col("place")).alias("sales_id"),
                            *[c for c in rows.columns if c not in ("after_id", "place")])
 
+    def store_sums(self) -> DataFrame:
+        """Sales per store and calendar quarter, from the sums that each load has stored."""
+        return self.stored_rows("store_sums", STORE_SUMS).groupBy("store_id", "quarter") \
+            .agg(F.sum("total_sales").cast("decimal(20,2)").alias("total_sales"))
+
     def rejects(self) -> DataFrame:
         """Committed rejected lines: the six feed fields and the reason."""
         return self.stored_rows("rejects", LINES).select(*schemas.FEED_FIELDS, "reason", "loaded_by")

@@ -6,18 +6,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from starloom.plans.analyses import STORE_QUARTERLY_VIEW, store_quarterly_sales
+from starloom.plans.analyses import STORE_QUARTERLY_VIEW, store_quarter_rows
 from starloom.plans.fact_load import BatchResult
 from starloom.plans.storage import StoredWarehouse
 
 
 def refresh_store_quarterly_view(wh: StoredWarehouse) -> DataFrame:
-    """Re-register ``store_quarterly_sales`` over the facts committed so far.
+    """Re-register ``store_quarterly_sales`` over the loads committed so far.
 
-    The view reads only batches named by the load log, so it never shows a
-    partial batch or a fact twice; re-registering re-lists the fact files.
+    Every load stores its own sums per store and quarter, and the view adds them up: it
+    reads no fact, however many there are.
     """
-    return store_quarterly_sales(wh.warehouse(), register=True)
+    return store_quarter_rows(wh.store_sums(), wh.dimension("store_dim"))
 
 
 def view_refresher(wh: StoredWarehouse) -> Callable[[BatchResult], None]:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from starloom import entrypoints
 from starloom.plans import jobs, upkeep
+from starloom.plans.analyses import store_quarterly_sales
 from starloom.plans.commit_log import SUMMARY_EVERY, CommitConflict, CommitLog, WarehouseMoved
 from starloom.plans.fact_load import commit_batch, load_summary
 from starloom.plans.storage import create_warehouse
+from starloom.streaming.views import refresh_store_quarterly_view
 from tests.builders import customers, products, simple_feeds
 from tests.conftest import data_dir
 from tests.helpers import as_multiset
@@ -27,6 +29,17 @@ def _orders(wh):
     return sorted(r.order_id for r in jobs.stored_facts(wh).collect())
 
 
+def _view(wh):
+    """The store quarterly view, which must not read facts."""
+    view = refresh_store_quarterly_view(wh)
+    assert view.inputFiles() and not any("sales_fact" in name for name in view.inputFiles())
+    return view.collect()
+
+
+def _report(wh):
+    return store_quarterly_sales(wh.warehouse(), register=False).collect()
+
+
 def test_overlapping_loads_lose_nothing(spark, scratch):
     feeds = simple_feeds(spark, LINES)
     wh = jobs.setup_warehouse(spark, feeds, scratch)
@@ -96,6 +109,7 @@ def test_compaction_keeps_every_fact(spark, scratch):
     assert {r.sale_year: r.files for r in upkeep.files_per_year(wh).collect()} == {2020: 3, 2021: 3}
     assert upkeep.compact_facts(wh) == 2
     assert {r.sale_year: r.files for r in upkeep.files_per_year(wh).collect()} == {2020: 1, 2021: 1}
+    assert _view(wh) == _report(wh)
     assert _facts(wh) == before == sorted(map(tuple, reader.collect()))  # a reader from before still works
     assert upkeep.compact_facts(wh) == 0
     assert commit_batch(wh, feeds.txn_feed, 1).skipped
@@ -121,6 +135,7 @@ def test_a_corrected_delivery_replaces_the_faulty_one(spark, scratch, merged):
     assert len({f[0] for f in facts}) == len(facts)
     assert sorted(f[8] for f in facts if f[6] == 1)[:2] == [10, 10]  # priced with its own masters
     assert upkeep.replace_delivery(wh, feeds, "second").skipped and _facts(wh) == facts
+    assert _view(wh) == _report(wh)
     assert [r.replaced for r in wh.load_log().where("source = 'second'").orderBy("batch_id").collect()] == [True, False]
 
 
