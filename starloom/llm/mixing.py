@@ -9,6 +9,9 @@ whole epochs of its documents and a token-prefix of one more, in a seeded order.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,24 +31,31 @@ def share_out(supply: DataFrame, levels: list[str], weights: dict[str, dict[str,
     """Give each leaf its ``budget`` of tokens.
 
     ``supply`` has a row per leaf: ``levels``, ``tokens`` and ``docs``.  ``weights`` maps a level to the
-    weights of its values; a value that it doesn't name weighs 1.  ``fraction`` of all
-    tokens is shared out, each leaf giving at most ``epochs`` times what it has.
+    weights of its values; a value that it doesn't name weighs 1, and one that weighs 0 is left
+    out.  ``fraction`` of all tokens is shared out, each leaf giving at most ``epochs``
+    times what it has.
     """
-    nodes = supply.withColumn("most", F.col("tokens") * epochs)
+    def weight_at(level: str) -> Column:
+        return F.coalesce(*[F.when(F.col(level) == value, F.lit(float(w))) for value, w in weights.get(level, {}).items()],
+                          F.lit(1.0))
+
+    # What hangs below a weight of 0 has nothing to give, so that its siblings get its share.
+    wanted = reduce(and_, [weight_at(level) > 0 for level in levels])
+    nodes = supply.withColumn("most", F.when(wanted, F.col("tokens") * epochs).otherwise(0))
     total = nodes.agg(F.sum("tokens")).first()[0] or 0
     nodes = nodes.withColumn("budget", F.lit(fraction * total))
     for depth, level in enumerate(levels):
         above, here = levels[:depth], levels[:depth + 1]
-        named = weights.get(level, {})
-        weight = F.coalesce(*[F.when(F.col(level) == value, F.lit(float(w))) for value, w in named.items()], F.lit(1.0))
         children = nodes.groupBy(*here).agg(F.sum("most").alias("most"), F.first("budget").alias("parent")) \
-            .withColumn("weight", weight).withColumn("full_at", F.col("most") / F.col("weight"))
+            .withColumn("weight", weight_at(level)) \
+            .withColumn("full_at", F.coalesce(F.try_divide("most", "weight"), F.lit(0.0)))
         # Children fill up in the order of tokens per weight; the level at which the rest
         # shares evenly is the highest of all these.
         order = Window.partitionBy(*above).orderBy("full_at", *[F.col(c) for c in here])
         before = order.rowsBetween(Window.unboundedPreceding, -1)
         after = order.rowsBetween(0, Window.unboundedFollowing)
-        level_here = (F.col("parent") - F.coalesce(F.sum("most").over(before), F.lit(0))) / F.sum("weight").over(after)
+        level_here = F.coalesce(F.try_divide(
+            F.col("parent") - F.coalesce(F.sum("most").over(before), F.lit(0)), F.sum("weight").over(after)), F.lit(0.0))
         shared = children.withColumn("fill", level_here) \
             .withColumn("fill", F.max("fill").over(Window.partitionBy(*above))) \
             .select(*[F.col(c).alias(f"k_{c}") for c in here],
@@ -63,13 +73,15 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     value like any other.  Returns the rows of ``docs`` that are chosen, with ``mix_copies`` (1 up
     to ``epochs``) and ``mix_tokens``.  In its last, partial epoch a leaf gives the documents
     that come first in a seeded order, up to its budget and never past it; rows with
-    equal ids come or go together.  An empty table gives an empty result.
+    equal ids come or go together.  An empty table gives an empty result.  The two result
+    columns replace those of an earlier mixture.
     """
-    names = [f"mix_{name}" for name in levels]
+    docs = docs.drop("mix_copies", "mix_tokens")
+    names = [f"_mix_{name}" for name in levels]
     leaves = [column.cast("string").alias(name) for name, column in zip(names, levels.values())]
     rows = docs.select("*", *leaves, text_tokens(F.col(text_col)).alias("mix_tokens"))
     supply = stored(rows.groupBy(*names).agg(F.sum("mix_tokens").alias("tokens"), F.count("*").alias("docs")), "supply")
-    targets = share_out(supply, names, {f"mix_{k}": v for k, v in weights.items()}, fraction, epochs)
+    targets = share_out(supply, names, {f"_mix_{k}": v for k, v in weights.items()}, fraction, epochs)
     whole = F.floor(F.col("budget") / F.col("tokens") + 1e-9)
     targets = stored(targets.select(
         F.xxhash64(*names).alias("leaf"), whole.alias("whole"),
@@ -89,8 +101,8 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     last = slim.withColumn("sum", F.sum("mix_tokens").over(inside)).join(slices, ["leaf", "slice"]) \
         .where(F.col("base") + F.col("sum") <= F.col("part")).groupBy("leaf").agg(F.max("place").alias("last"))
     cuts = stored(targets.join(last, "leaf", "left")
-                  .select(F.col("leaf").alias("mix_leaf"), F.col("whole").alias("mix_whole"), F.col("last").alias("mix_last")), "cuts")
-    more = F.coalesce((place("mix_whole") <= F.col("mix_last")).cast("int"), F.lit(0))
-    return join_counted(rows.withColumn("mix_leaf", F.xxhash64(*names)), cuts, "mix_leaf", "inner") \
-        .withColumn("mix_copies", (F.col("mix_whole") + more).cast("int")).where("mix_copies > 0") \
+                  .select(F.col("leaf").alias("_mix_leaf"), F.col("whole").alias("_mix_whole"), F.col("last").alias("_mix_last")), "cuts")
+    more = F.coalesce((place("_mix_whole") <= F.col("_mix_last")).cast("int"), F.lit(0))
+    return join_counted(rows.withColumn("_mix_leaf", F.xxhash64(*names)), cuts, "_mix_leaf", "inner") \
+        .withColumn("mix_copies", (F.col("_mix_whole") + more).cast("int")).where("mix_copies > 0") \
         .select(*docs.columns, "mix_copies", "mix_tokens")

@@ -150,18 +150,37 @@ def _compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield links(pa.Table.from_batches(waiting))
 
 
+def _deal(rest: DataFrame) -> DataFrame:
+    """Deal the texts of buckets with several components into groups to compare.
+
+    The members of a bucket's largest component needn't meet each other: they are cut into
+    blocks of their own (with numbers below 0), and only the other texts travel to all
+    blocks.  So one stray text among a million copies is sent to each block of
+    copies, and each copy is sent once.
+    """
+    parts = rest.groupBy("bucket", "component").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles"))
+    blocks = lambda texts, shingles: F.ceil(F.greatest(texts / BLOCK_ROWS, shingles / BLOCK_SHINGLES))
+    main = F.max(F.struct("texts", "component", "shingles")).alias("main")
+    buckets = parts.groupBy("bucket").agg(main, F.count("*").alias("parts"), F.sum("texts").alias("texts"), F.sum("shingles").alias("shingles")) \
+        .where("parts > 1").select(
+            "bucket", F.col("main.component").alias("main"), blocks(F.col("main.texts"), F.col("main.shingles")).alias("main_blocks"),
+            blocks(F.col("texts") - F.col("main.texts"), F.col("shingles") - F.col("main.shingles")).alias("blocks"))
+    is_main, zero, one = F.col("component") == F.col("main"), F.lit(0).cast("long"), F.lit(1).cast("long")
+    others = F.sequence(zero, F.col("blocks") - one)
+    return join_counted(rest, stored(buckets, "blocks"), "bucket", "inner") \
+        .withColumn("block", F.when(is_main, -one - F.pmod(F.xxhash64("id"), "main_blocks"))
+                    .otherwise(F.pmod(F.xxhash64("id"), "blocks"))) \
+        .withColumn("with", F.explode(F.when(is_main, others).otherwise(
+            F.concat(others, F.sequence(-F.col("main_blocks"), -one))))) \
+        .withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with")) \
+        .withColumn("group", F.xxhash64("bucket", "low", "high"))
+
+
 def _part_links(rest: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between components that still share a bucket, found by comparing their texts."""
     rest = stored(rest.join(groups, rest.id == groups.node, "left")
                   .select("id", "n_shingles", "band", "bucket", F.coalesce("component", "id").alias("component")), "rest")
-    blocks = rest.groupBy("bucket").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"),
-        F.min("component").alias("least"), F.max("component").alias("most")) \
-        .where("least != most").select("bucket", "blocks")
-    dealt = rest.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")) \
-        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
-        .withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with")) \
-        .withColumn("group", F.xxhash64("bucket", "low", "high"))
+    dealt = _deal(rest)
     return dealt.join(sets.where("size(shingles) > 0"), "id") \
         .select("group", "component", "band", "block", "low", "high", "bands", "shingles") \
         .repartition("group").sortWithinPartitions("group").mapInArrow(_compare_parts, "a long, b long").distinct()
