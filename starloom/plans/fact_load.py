@@ -34,6 +34,7 @@ from starloom.functions.calendar import quarter_label
 from starloom.operators.enrich import DATA_ERRORS, FACT_FIELDS, classify_lines, facts_of, tag_lines
 from starloom.operators.keys import assign_sales_id
 from starloom.plans.commit_log import CommitConflict, Snapshot
+from starloom.plans.customer_slices import customers_near
 from starloom.plans.storage import (
     LINES, StoredWarehouse, folder_bytes, move_folder, new_attempt, subfolders,
 )
@@ -195,7 +196,8 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
     depends on its day).  ``before_log`` is called after the data writes and
     before the commit, the one point where a failure leaves an invisible,
     re-runnable attempt behind.  ``narrow_lookups`` first cuts the customer
-    dimension and the lookup down to the keys of the batch (worth it when a
+    dimension and the lookup down to the keys of the batch, and reads only the
+    slices of the customer dimension that they fall into (worth it when a
     small micro-batch meets large dimensions).  With ``replace``, the facts and rejects of all
     earlier batches of ``source`` go as these come.
     """
@@ -209,7 +211,10 @@ def commit_batch(wh: StoredWarehouse, lines: DataFrame, batch_id: int,
         fresh = fresh.unionByName(wh.stored_rows("pending", LINES, state).select(
             *FEED_FIELDS, "line_tag", (F.col("retries") + 1).alias("retries"), F.lit(False).alias("is_new"),
             "loaded_by", "first_reason"))
-    staged = load.stage_lines(fresh, wh.dimension("customer_dim") if customer_dim is None else customer_dim,
+    customers = customer_dim
+    if customers is None:
+        customers = customers_near(wh, fresh) if narrow_lookups else wh.dimension("customer_dim")
+    staged = load.stage_lines(fresh, customers,
                               wh.product_lookup() if product_lookup is None else product_lookup, max_retries, narrow_lookups)
     if on_error == "fail":
         stop_at_bad_data(staged, source, batch_id)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.operators import dimensions as dims
 from starloom.operators.quality import master_rejects
+from starloom.plans.customer_slices import SLICE_ROWS, insert_customers
 from starloom.plans.storage import (
     MASTER_LOG, StoredWarehouse, insert_if_absent, new_load_id,
 )
@@ -28,12 +29,14 @@ class MasterDataError(ValueError):
 
 
 def load_master_dimensions(wh: StoredWarehouse, customer_master: DataFrame,
-                           product_master: DataFrame, on_error: str = "quarantine") -> DataFrame:
+                           product_master: DataFrame, on_error: str = "quarantine",
+                           slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Validate both masters, quarantine bad rows, write the dimensions.
 
     Returns one row per dimension: table_name and its stored row count.
     ``on_error='fail'`` raises before anything is written when a master row
-    does not validate.
+    does not validate.  More than ``slice_rows`` new customers are stored in slices
+    by key, so that small batches read few of them.
     """
     spark = wh.spark
     load = new_load_id()
@@ -47,6 +50,7 @@ def load_master_dimensions(wh: StoredWarehouse, customer_master: DataFrame,
     (rejects.withColumn("load", F.lit(load)).observe(seen, F.count(F.lit(1)).alias("n"))
      .write.mode("append").partitionBy("load").parquet(wh.path("master_rejects")))
 
+    customer_rows = customer_master.count()
     built = {
         "customer_dim": dims.build_customer_dim(customer_master),
         "product_dim": dims.build_product_dim(product_master),
@@ -58,6 +62,8 @@ def load_master_dimensions(wh: StoredWarehouse, customer_master: DataFrame,
     # concurrent Spark jobs and share the executors instead of queueing.
     def insert(item):
         name, rows = item
+        if name == "customer_dim":
+            return insert_customers(wh, rows, customer_rows, slice_rows)
         _, key = schemas.DIMENSIONS[name]
         return insert_if_absent(wh.dimension(name), rows, key, wh.path(name))
 
@@ -67,7 +73,7 @@ def load_master_dimensions(wh: StoredWarehouse, customer_master: DataFrame,
     (dims.build_product_lookup(product_master).withColumn("load", F.lit(load))
      .write.mode("append").partitionBy("load").parquet(wh.path("product_lookup")))
     stats = spark.createDataFrame([(
-        load, customer_master.count(), product_master.count(), int(seen.get.get("n", 0)),
+        load, customer_rows, product_master.count(), int(seen.get.get("n", 0)),
         dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
     )], MASTER_LOG)
     stats.write.mode("append").partitionBy("load").parquet(wh.path("master_log"))

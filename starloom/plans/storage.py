@@ -3,6 +3,7 @@
 Layout::
 
     <root>/customer_dim  product_dim  store_dim  supplier_dim  time_dim
+    <root>/customer_slices/of=<n>/slice=<k>/    (large customer loads; see ``customer_slices``)
     <root>/product_lookup/load=<id>/            (rebuilt by every master load)
     <root>/master_rejects/load=<id>/            (quarantined master rows)
     <root>/master_log/load=<id>/                (one row per committed master load)
@@ -150,9 +151,20 @@ class StoredWarehouse:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def dimension(self, name: str) -> DataFrame:
+        if name == "customer_dim" and path_exists(self.spark, self.path("customer_slices")):
+            return self.customers(subfolders(self.spark, self.path("customer_slices")))
         schema, _ = schemas.DIMENSIONS[name]
         return self.read_table(name, schema)
 
+    def customers(self, sliced: list[str]) -> DataFrame:
+        """The customers stored as plain files, and those in the given folders of ``customer_slices``."""
+        rows = self.read_table("customer_dim", schemas.CUSTOMER_DIM)
+        if not sliced:
+            return rows
+        more = self.spark.read.schema(schemas.CUSTOMER_DIM).option("basePath", self.path("customer_slices")) \
+            .parquet(*[self.path("customer_slices", folder) for folder in sliced])
+        return rows.unionByName(more.select(*rows.columns))
+
     def master_rejects(self) -> DataFrame:
         """Master rows that the latest committed master load has quarantined."""
         rows = self.spark.read.schema(T.StructType(
