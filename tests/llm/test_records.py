@@ -93,3 +93,33 @@ def test_similar_vectors_equal_brute_force(spark):
     assert [got[i].n_links for i in range(len(rows))] == (near.sum(axis=1) - 1).tolist()
     assert all(got[i].component_id == np.flatnonzero(near[i]).min() for i in range(60))
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 906))
+
+
+def test_few_links_at_the_threshold_are_missed(spark):
+    """Pairs just above the threshold among many vectors of one label, with buckets of several blocks."""
+    rng = np.random.default_rng(1)
+    first = rng.standard_normal((3000, 32))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    away = rng.standard_normal(first.shape)
+    away -= (away * first).sum(axis=1, keepdims=True) * first
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    second = .932 * first + (1 - .932 ** 2) ** .5 * away
+    rows = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(np.concatenate([first, second]))],
+                                 "vec_id long, embedding array<double>, label string")
+    got = {r.vec_id: r for r in similar_vectors(rows).collect()}
+    found = sum(got[i + 3000].component_id == i and got[i].n_links == got[i + 3000].n_links == 1 for i in range(3000))
+    assert found >= 2970
+
+
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr("starloom.llm.similar_vectors.BLOCK_ROWS", 20)
+    rng = np.random.default_rng(2)
+    centres = np.repeat(rng.standard_normal((3, 16)), 60, axis=0)
+    vectors = centres + .25 * rng.standard_normal(centres.shape)
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in similar_vectors(rows).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= .93).sum(axis=1) - 1
+    assert sum(want) > 1000
+    assert all(got[i] <= want[i] for i in range(len(want)))
+    assert sum(got.values()) >= .99 * sum(want)
