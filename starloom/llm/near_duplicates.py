@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
 from starloom.llm.stored import bound_batches, join_counted, stored
+from starloom.llm.url_filter import join_marked
 from starloom.llm.words import find_words, free_memory, mix, shingle_hashes, text_slices
 
 SHINGLE_WORDS = 5
@@ -233,7 +234,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     wanted = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(rest.select("id")).distinct(),
                     "wanted")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = stored(join_counted(texts, wanted, "id", "left_semi")
+    sets = stored(join_marked(texts, wanted, "id", "left_semi")
                   .mapInArrow(_full_sets, "id long, bands array<long>, shingles array<long>").dropDuplicates(["id"]), "sets")
     common = F.size(F.array_intersect("a_set", "b_set"))
     links = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_set")), "a") \
@@ -255,4 +256,4 @@ def keep_distinct(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Rows that repeat an id are one document and stay together, as do rows with a null id."""
     copies = near_duplicate_groups(docs, id_col, text_col).where("NOT kept").select(id_col).distinct()
-    return join_counted(docs, stored(copies, "copies"), id_col, "left_anti")
+    return join_marked(docs, stored(copies, "copies"), id_col, "left_anti")

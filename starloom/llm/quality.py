@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.stored import bound_batches, join_counted, stored
+from starloom.llm.stored import bound_batches, stored
+from starloom.llm.url_filter import join_marked
 from starloom.llm.words import Words, find_words, free_memory, mix, text_slices
 
 GRAM_BYTES = 3
@@ -127,10 +128,9 @@ def gram_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     the sums, one row per bucket, reach the driver.
     """
     bound_batches(docs.sparkSession)
-    flags = trusted_ids.select(F.col(id_col).alias("trusted_id")).where("trusted_id IS NOT NULL").distinct()
+    flags = trusted_ids.select(F.col(id_col).alias("id")).where("id IS NOT NULL").distinct().withColumn("trusted", F.lit(True))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marked = join_counted(texts, stored(flags, "trusted"), F.col("id") == F.col("trusted_id"), "left") \
-        .select("text", F.col("trusted_id").isNotNull().alias("trusted"))
+    marked = join_marked(texts, stored(flags, "trusted"), "id", "left").select("text", "trusted")
     counts = marked.mapInArrow(_count_grams, "bucket long, corpus long, trusted long") \
         .groupBy("bucket").agg(F.sum("corpus"), F.sum("trusted")).collect()
     both = np.ones((2, BUCKETS))
@@ -188,4 +188,4 @@ def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
 
     An id is rejected if any of its texts is; rows with a null id are kept."""
     rejected = quality_verdicts(docs, labels, id_col, text_col).where("NOT kept").select(id_col).distinct()
-    return join_counted(docs, stored(rejected, "rejected"), id_col, "left_anti")
+    return join_marked(docs, stored(rejected, "rejected"), id_col, "left_anti")

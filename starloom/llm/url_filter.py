@@ -1,8 +1,8 @@
 """URL filtering: a blocked Bloom filter lets possible hits through to an exact join.
 
-Rules and listed addresses share one table of keys.  The filter of those keys has a
-bounded size whatever the list's length, so it can always be broadcast; a fuller
-filter only sends more false hits on to the exact join, which removes them.
+The few rules are tested in place.  The filter of the listed addresses has a bounded
+size whatever the list's length, so it can always be broadcast; a fuller filter only
+sends more false hits on to the exact join, which removes them.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.stored import stored
+from starloom.llm.stored import BROADCAST_ROWS, join_counted, stored
 
 #: A block is four 64-bit words; each key sets two bits in every word.
 BLOCK_BITS = 256
@@ -82,16 +82,46 @@ def build_filter(keys: DataFrame, count: int) -> tuple[DataFrame, int]:
     return masks.groupBy("block").agg(*[F.bit_or(f"w{i}").alias(f"w{i}") for i in range(4)]), blocks
 
 
+def flag_possible(rows: DataFrame, words: DataFrame, blocks: int) -> DataFrame:
+    """Each row under the column ``row``, its ``key``, and whether that may be in the filter: true for all
+    keys that are, and for a few that aren't.  A null ``key`` never is."""
+    probe = [F.col(f"w{i}").bitwiseAND(m) == m for i, m in enumerate(_masks(F.col("key")))]
+    found = F.col("key").isNotNull() & probe[0] & probe[1] & probe[2] & probe[3]
+    return rows.select("row", "key", _block(F.col("key"), blocks).alias("block")) \
+        .join(F.broadcast(words), "block", "left") \
+        .select("row", "key", F.coalesce(found, F.lit(False)).alias("possible"))
+
+
 def possible_hits(candidates: DataFrame, words: DataFrame, blocks: int) -> DataFrame:
     """Rows whose ``key`` may be in the filter: all that are, and a few that aren't."""
-    probe = [F.col(f"w{i}").bitwiseAND(m) == m for i, m in enumerate(_masks(F.col("key")))]
-    return candidates.withColumn("block", _block(F.col("key"), blocks)) \
-        .join(F.broadcast(words), "block").where(probe[0] & probe[1] & probe[2] & probe[3]) \
-        .select(*candidates.columns)
+    return flag_possible(candidates.select(F.struct("*").alias("row"), "key"), words, blocks) \
+        .where("possible").select("row.*")
+
 
+def join_marked(rows: DataFrame, marked: DataFrame, on: str, how: str, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Join wide rows with a stored table of distinct, narrow ones; ``how`` is left, left_semi or left_anti.
 
-def _rule_key(host: Column, path: Column) -> Column:
-    return F.concat(F.lit("rule "), host, path)
+    Up to ``limit`` marked rows are broadcast.  Beyond that their filter lets the other
+    rows straight through, and only possible hits are shuffled for the exact join.
+    """
+    count = marked.count()
+    if count <= limit:
+        return rows.join(F.broadcast(marked), on, how)
+    key = F.col(on).cast("string").alias("key")
+    flagged = flag_possible(rows.select(F.struct("*").alias("row"), key), *build_filter(marked.select(key), count))
+    hits = flagged.where("possible").select("row.*").join(marked, on, how)
+    if how == "left_semi":
+        return hits
+    return flagged.where("NOT possible").select("row.*").unionByName(hits, allowMissingColumns=True)
+
+
+def _fitting_rule(rules: list[Rule]) -> Column:
+    """The longest rule that fits the columns ``host`` and ``path``, with its verdict; else null."""
+    longest_first = sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host)), reverse=True)
+    host, path = F.col("host"), F.col("path")
+    fitting = [F.when(((host == r.host) | host.endswith(f".{r.host}")) & path.startswith(r.path), F.struct(
+        F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict"))) for r in longest_first]
+    return F.coalesce(*fitting, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule], id_col: str = "page_id",
@@ -101,35 +131,21 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule], id_col: s
     The longest rule that fits decides; without one, an address whose canonical form is
     that of an address in ``listed`` (column ``url``) is blocked, and any other is allowed.
     Returns per row the id, ``host``, ``path``, ``rule`` (or null), ``verdict`` and ``is_listed``.  Null
-    addresses and those without ``://`` have an empty host and path and are allowed.  Each
-    distinct address is judged once, so frequent ones cost no more than rare ones.
+    addresses and those without ``://`` have an empty host and path and are allowed.  Only
+    pages that pass the filter are joined with the list, and each of their addresses
+    once, so frequent ones cost no more than rare ones.
     """
-    spark = pages.sparkSession
-    rule_rows = spark.createDataFrame(
-        [(r.host, r.path, r.verdict) for r in rules], "host string, path string, verdict string") \
-        .select(_rule_key(F.col("host"), F.col("path")).alias("key"),
-                F.concat("host", "path").alias("rule"), "verdict")
-    list_rows = listed.select(F.concat(F.lit("page "), canonical_url(F.col("url"))).alias("key")) \
-        .where("key IS NOT NULL").distinct() \
-        .select("key", F.lit(None).cast("string").alias("rule"), F.lit("block").alias("verdict"))
-    entries = stored(rule_rows.unionByName(list_rows), "url-keys")
-    words, blocks = build_filter(entries, entries.count())
-
-    # A rule can only fit with as many host labels and path characters as it has itself.
-    shapes = sorted({(r.host.count(".") + 1, len(r.path)) for r in rules})
-    labels = F.char_length("host") - F.char_length(F.replace("host", F.lit("."))) + 1
-    keys = [F.when((labels >= n) & (F.char_length("path") >= size), _rule_key(
-        F.substring_index("host", ".", -n), F.substring("path", 1, size))) for n, size in shapes]
-    urls = pages.select(F.col(url_col).alias("url")).where("url IS NOT NULL").distinct() \
-        .select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    candidates = urls.select("url", F.explode(F.array_compact(F.array(
-        *keys, F.concat(F.lit("page "), canonical_url(F.col("url")))))).alias("key"))
-    hits = possible_hits(candidates, words, blocks).join(entries.hint("shuffle_hash"), "key")
-    judged = hits.groupBy("url").agg(
-        F.max_by(F.struct("rule", "verdict"), F.coalesce(F.char_length("rule"), F.lit(-1))).alias("best"),
-        F.bool_or(F.col("rule").isNull()).alias("is_listed"))
-    rows = pages.select(F.col(id_col), F.col(url_col).alias("url"))
-    return rows.join(judged, "url", "left").select(
-        id_col, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "best.rule",
-        F.coalesce("best.verdict", F.lit("allow")).alias("verdict"),
-        F.coalesce("is_listed", F.lit(False)).alias("is_listed"))
+    entries = stored(listed.select(canonical_url(F.col("url")).alias("key")).where("key IS NOT NULL").distinct(), "listed")
+    url = F.col(url_col)
+    flagged = flag_possible(pages.select(F.struct(
+        F.col(id_col).alias("id"), url_host(url).alias("host"), url_path(url).alias("path")).alias("row"),
+        canonical_url(url).alias("key")), *build_filter(entries, entries.count()))
+    possible = flagged.where("possible")
+    confirmed = stored(possible.select("key").distinct().join(entries.hint("shuffle_hash"), "key")
+                       .withColumn("is_listed", F.lit(True)), "confirmed")
+    judged = flagged.where("NOT possible").unionByName(
+        join_counted(possible, confirmed, "key", "left"), allowMissingColumns=True)
+    is_listed = F.coalesce("is_listed", F.lit(False))
+    return judged.select("row.*", is_listed.alias("is_listed")).withColumn("best", _fitting_rule(rules)).select(
+        F.col("id").alias(id_col), "host", "path", "best.rule",
+        F.coalesce("best.verdict", F.when(F.col("is_listed"), "block").otherwise("allow")).alias("verdict"), "is_listed")

@@ -10,7 +10,7 @@ from starloom.llm import warc
 from starloom.llm.archive_run import archive_round_trip
 from starloom.llm.chat import escape, format_windows, read_windows, unescape
 from starloom.llm.similar_vectors import similar_vectors
-from starloom.llm.url_filter import Rule, build_filter, judge_urls, possible_hits
+from starloom.llm.url_filter import Rule, build_filter, join_marked, judge_urls, possible_hits
 
 
 def test_archives_return_every_payload(spark):
@@ -80,6 +80,35 @@ def test_filter_passes_all_keys_and_few_others(spark):
     assert possible_hits(spark.range(5000, 25000).select(F.concat(F.lit("k"), "id").alias("key")), words, blocks).count() < 800
 
 
+def test_marked_rows_join_alike_with_and_without_a_filter(spark):
+    rows = spark.createDataFrame([(i if i % 50 else None, f"text {i}", i) for i in range(2000)], "doc_id long, text string, w0 long")
+    marked = spark.createDataFrame([(i, "m") for i in range(0, 6000, 3)], "doc_id int, mark string")
+    for how in ("left", "left_semi", "left_anti"):
+        filtered, plain = (join_marked(rows, marked, "doc_id", how, limit) for limit in (10, 10_000))
+        assert filtered.columns == plain.columns
+        assert sorted(filtered.collect(), key=repr) == sorted(plain.collect(), key=repr)
+        assert filtered.count() == (2000 if how == "left" else 653 if how == "left_semi" else 1347)
+
+
+def test_url_verdicts_equal_a_plain_version(spark):
+    """Made-up addresses from parts that meet every rule, with repeats."""
+    rules = [Rule("allow", "org"), Rule("block", "a.org", "/es/"), Rule("block", "a.org", "/en/1"), Rule("allow", "com", "/fr/")]
+    hosts, paths = ["a.org", "x.a.org", "ba.org", "A.ORG", "org", "b.com", "com", "c.net", ""], ["", "/", "/es/1", "/en/12", "/fr/", "/e"]
+    urls = [f"http://{h}{p}{q}" for h in hosts for p in paths for q in ("", "?x=/es/", "#/fr/")] * 2
+    banned = {"c.net/e", "b.com/es/1", "a.org/es/1"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    listed = spark.createDataFrame([(f"https://{b}",) for b in banned], "url string")
+    for row in judge_urls(pages, listed, rules).collect():
+        page = urls[row.page_id].split("://")[1]
+        bare = page.split("?")[0].split("#")[0]
+        host, slash, rest = bare.partition("/")
+        host, path = host.lower(), slash + rest
+        fits = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        best = max(fits, key=lambda r: len(r.host + r.path), default=None)
+        verdict = best.verdict if best else "block" if host + path in banned and "?" not in page else "allow"
+        assert (row.host, row.path, row.rule, row.verdict) == (host, path, best and best.host + best.path, verdict), page
+
+
 def test_similar_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     base = rng.standard_normal((60, 16))
