@@ -117,6 +117,19 @@ def test_compaction_keeps_every_fact(spark, scratch):
     assert sorted(r[0] for r in _facts(wh)) == list(range(1, 13))
 
 
+def test_compaction_shuffles_and_sorts_no_facts(spark, scratch, monkeypatch):
+    feeds = simple_feeds(spark, LINES)
+    wh = jobs.setup_warehouse(spark, feeds, scratch)
+    for n in range(2):
+        commit_batch(wh, feeds.txn_feed, n)
+    before, frame = _facts(wh), type(spark.range(1))
+    for name in ("repartition", "repartitionByRange", "sort", "orderBy", "sortWithinPartitions"):
+        monkeypatch.delattr(frame, name)
+    assert upkeep.compact_facts(wh) == 2
+    monkeypatch.undo()
+    assert _facts(wh) == before
+
+
 @pytest.mark.parametrize("merged", [False, True])
 def test_a_corrected_delivery_replaces_the_faulty_one(spark, scratch, merged):
     feeds = simple_feeds(spark, LINES)
