@@ -19,6 +19,9 @@ rejects come from the same classified frame.  Null keys (unparseable customer
 ids, missing product ids) are spread over partitions by a second join column so
 that a flood of bad lines does not pile into one task; a hot valid key is left
 to adaptive execution, which splits skewed join partitions at run time.
+
+Lines meet a lookup as a hash table of its keys in each partition.  They stream past it
+unsorted, so a task's memory depends on its share of the lookup and not on its lines.
 """
 
 from __future__ import annotations
@@ -71,6 +74,8 @@ def match_customers(lines: DataFrame, customer_dim: DataFrame,
     if narrow:
         keys = lines.select("_customer").where(F.col("_customer").isNotNull()).distinct()
         customers = customers.join(keys, "_customer", "left_semi")
+    else:
+        customers = customers.hint("shuffle_hash")
     return lines.join(customers, ["_customer", "_cspread"], "left")
 
 
@@ -100,6 +105,8 @@ def enrich_products(lines: DataFrame, product_lookup: DataFrame,
     if narrow:
         keys = lines.select("product_id").where(F.col("product_id").isNotNull()).distinct()
         products = products.join(keys, "product_id", "left_semi")
+    else:
+        products = products.hint("shuffle_hash")
     return lines.join(products, ["product_id", "_pspread"], "left")
 
 

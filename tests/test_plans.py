@@ -4,6 +4,7 @@ and bounded broadcasts."""
 import pytest
 
 from starloom.plans import analyses
+from starloom.plans.star import star_join, star_rows
 from starloom.plans.warehouse import warehouse_from_folder
 from tests.conftest import data_dir
 
@@ -47,3 +48,10 @@ def test_year_reports_prune_stored_fact_partitions(spark, scratch):
                       if "sales_fact" in line and "FileScan" in line]
         assert fact_scans and all("sale_year" in line and "= 2020" in line.split(
             "PartitionFilters")[1] for line in fact_scans)
+
+
+def test_lines_and_facts_meet_large_dimensions_unsorted(spark):
+    wh = warehouse_from_folder(spark, data_dir("sf0.001"))
+    for df in (wh.rejects, star_rows(wh), star_join(wh, ["customer_dim", "product_dim"])):
+        plan = _plan(df)
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
