@@ -7,10 +7,10 @@ loads and every streaming micro-batch:
 2. read the customer dimension and the product lookup afresh, so customers
    added since the last batch are found;
 3. add the lines still waiting for a customer (late-customer retries), then
-   classify every line once and write the result, partitioned by outcome
-   (fact, reject, pending), into the load's own ``lines`` folder: that
-   frozen copy is the reject and pending table, feeds the batch statistics,
-   and cuts the lineage so nothing changes if a task is recomputed;
+   classify every line once and write the result with its outcome (fact, reject,
+   pending) into the load's own ``staged_lines`` folder: that frozen copy feeds the
+   facts, the reject and pending tables and the batch statistics, and cuts the
+   lineage so nothing changes if a task is recomputed;
 4. under ``on_error='fail'`` raise before the commit when a line carries bad
    data (bad_number, unknown_date, out_of_range), so nothing becomes visible;
 5. number the facts and write them, partitioned by sale year, into the load's fact folder;
@@ -83,6 +83,10 @@ class StagedLoad:
     part: str = field(default_factory=new_attempt)
     after_id: int = 0
 
+    @property
+    def staged_folder(self) -> str:
+        return f"staged_lines/part={self.part}"
+
     @property
     def lines_folder(self) -> str:
         return f"lines/part={self.part}"
@@ -97,16 +101,24 @@ class StagedLoad:
 
     def stage_lines(self, lines: DataFrame, customers: DataFrame, lookup: DataFrame, max_retries: int = 0,
                     narrow_lookups: bool = False) -> DataFrame:
-        """Classify every line once, write the result and read it back."""
+        """Classify every line once, write the result and read it back.
+
+        The outcome is a column here: a folder for each would have every task sort its lines.
+        """
         classified = classify_lines(lines, customers, lookup, self.wh.calendar, narrow_lookups=narrow_lookups,
                                     carry=["retries", "is_new", "loaded_by", "first_reason"])
         held = (F.col("reason") == F.lit("unknown_customer")) & (F.col("retries") < max_retries)
         outcome = (F.when(F.col("reason").isNull(), F.lit("fact"))
                    .when(held, F.lit("pending")).otherwise(F.lit("reject")))
-        path = self.wh.path(self.lines_folder)
-        classified.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
+        path = self.wh.path(self.staged_folder)
+        classified.withColumn("outcome", outcome).write.mode("errorifexists").parquet(path)
         return self.wh.spark.read.schema(LINES).parquet(path)
 
+    def write_lines(self, staged: DataFrame, outcome: str) -> None:
+        """Write the staged lines that become rejects or go on waiting."""
+        staged.where(F.col("outcome") == outcome).drop("outcome").write.mode("errorifexists") \
+            .parquet(self.wh.path(self.lines_folder, f"outcome={outcome}"))
+
     def write_facts(self, facts: DataFrame, staged_bytes: int) -> None:
         """Number the facts from 1 and write them, partitioned by sale year."""
         numbered = assign_sales_id(facts, num_partitions=range_partitions(self.wh.spark, staged_bytes))
@@ -121,7 +133,7 @@ class StagedLoad:
             .coalesce(1).write.mode("errorifexists").parquet(self.wh.path(self.sums_folder))
 
     def facts_and_counts(self, staged: DataFrame):
-        """Write the facts among the staged lines, and count all of them meanwhile."""
+        """Write the facts, rejects and waiting lines among the staged lines, and count all of them meanwhile."""
         is_fact = F.col("outcome") == "fact"
         summary = staged.agg(
             F.count_if(F.col("is_new")).cast("bigint").alias("lines_read"),
@@ -136,11 +148,14 @@ class StagedLoad:
         with ThreadPoolExecutor(max_workers=3) as pool:
             summed = pool.submit(self.write_sums, facts)
             written = pool.submit(self.write_facts, facts,
-                                  folder_bytes(self.wh.spark, self.wh.path(self.lines_folder, "outcome=fact")))
-            counted = pool.submit(summary.first)
+                                  folder_bytes(self.wh.spark, self.wh.path(self.staged_folder)))
+            stats = pool.submit(summary.first).result().asDict()
+            for outcome, lines in (("reject", "lines_rejected"), ("pending", "lines_pending")):
+                if stats[lines]:
+                    self.write_lines(staged, outcome)
             written.result()
             summed.result()
-            return counted.result().asDict()
+            return stats
 
     def entry(self, state: Snapshot, stats: dict, source: str, number: int, batch_day: dt.date | None = None) -> dict:
         """The log entry that makes the load's rows visible after those of ``state``."""

@@ -8,12 +8,13 @@ Layout::
     <root>/master_rejects/load=<id>/            (quarantined master rows)
     <root>/master_log/load=<id>/                (one row per committed master load)
     <root>/sales_fact/part=<p>/after_id=<n>/sale_year=<y>/
-    <root>/lines/part=<p>/outcome=fact|reject|pending/
+    <root>/staged_lines/part=<p>/
+    <root>/lines/part=<p>/outcome=reject|pending/
     <root>/store_sums/part=<p>/                 (each load's sales per store and quarter)
     <root>/commits/                             (what readers see; see ``commit_log``)
 
-``lines`` holds every classified line of a batch once; its ``reject`` and
-``pending`` folders are the reject table and the lines waiting for a customer.
+``staged_lines`` holds every classified line of a batch once.  The ``reject`` and ``pending`` folders
+of ``lines`` are the reject table and the lines waiting for a customer.
 A load writes into folders of its own, and only its entry in the commit log makes them
 visible, all at once.  The leftovers of a failed load are never read, a rerun writes new
 ones, and a batch already in the log is skipped.
@@ -40,7 +41,7 @@ from starloom.plans.commit_log import CommitLog, Snapshot, hadoop_path
 from starloom.plans.warehouse import Warehouse
 
 DIMENSION_TABLES = ["customer_dim", "product_dim", "store_dim", "supplier_dim", "time_dim"]
-BATCH_TABLES = ["sales_fact", "lines", "store_sums", "commits"]
+BATCH_TABLES = ["sales_fact", "staged_lines", "lines", "store_sums", "commits"]
 
 LOAD_LOG = T.StructType([
     T.StructField("lines_read", T.LongType()),
@@ -62,7 +63,7 @@ LOAD_LOG = T.StructType([
     # A replaced load counts no more.
     T.StructField("replaced", T.BooleanType()),
 ])
-# Classified lines of a batch attempt, partitioned by outcome.
+# Classified lines of a batch attempt.
 LINES = T.StructType(schemas.TXN_FEED.fields + [
     T.StructField("line_tag", T.LongType()),
     T.StructField("retries", T.IntegerType()),

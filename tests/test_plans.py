@@ -55,3 +55,14 @@ def test_lines_and_facts_meet_large_dimensions_unsorted(spark):
     for df in (wh.rejects, star_rows(wh), star_join(wh, ["customer_dim", "product_dim"])):
         plan = _plan(df)
         assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_staged_lines_are_written_unsorted(spark, scratch):
+    from starloom.plans import jobs
+    from starloom.plans.storage import subfolders
+    from starloom.sources.feeds import read_feeds
+    wh, _ = jobs.batch_fact_load(spark, read_feeds(spark, data_dir("sf0.001")), scratch)
+    (part,) = subfolders(spark, wh.path("staged_lines"))
+    # A folder per outcome would make the writer sort all lines of a task.
+    assert subfolders(spark, wh.path("staged_lines", part)) == []
+    assert subfolders(spark, wh.path("lines", part)) == ["outcome=reject"]
