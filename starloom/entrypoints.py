@@ -364,10 +364,11 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that the feed delivered more than once, and the revenue they may add twice."""
-    from starloom.operators.quality import repeated_sales as _repeated
+    from starloom.operators.quality import repeated_sales as _repeated, sale_partitions
     feeds = read_feeds(spark, data_dir)
     return _repeated(classify_lines(feeds.txn_feed, dims.build_customer_dim(feeds.customer_master),
-                                    dims.build_product_lookup(feeds.product_master)))
+                                    dims.build_product_lookup(feeds.product_master)),
+                     sale_partitions(feeds.txn_feed))
 
 
 # -- building blocks run over the whole feed ------------------------------------

@@ -118,17 +118,27 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
             .orderBy("landing_month", "reason"))
 
 
-def repeated_sales(classified: DataFrame) -> DataFrame:
+def sale_partitions(feed: DataFrame, lines_per_task: int = 500_000) -> int:
+    """Over how many tasks to deal the sales of a feed, so that none gets more as the feed grows."""
+    return max(feed.sparkSession.sparkContext.defaultParallelism, -(-feed.count() // lines_per_task))
+
+
+def repeated_sales(classified: DataFrame, partitions: int | None = None) -> DataFrame:
     """Sales that two or more feed lines report, from classified lines.
 
     Lines are the same sale if order, customer, product, day and quantity agree once
     parsed.  ``surplus_amount`` is what all but one of them add to the revenue; nothing
     is removed, as a repeat may be a real second line of the order.
+
+    A task holds each of its sales in memory until it has seen all lines.  ``partitions`` deals
+    them out over that many tasks; see ``sale_partitions``.
     """
     sale = {"order_id_value": "order_id", "customer_id_value": "customer_id", "product_id": "product_id",
             "date_id": "date_id", "quantity_value": "quantity"}
-    return (classified.where(F.col("reason").isNull())
-            .groupBy(*[F.col(value).alias(f"sale_{name}") for value, name in sale.items()])
+    sales = classified.where(F.col("reason").isNull()).select(*sale, "landed_at", "total_sales_amount")
+    if partitions:
+        sales = sales.repartition(partitions, *sale)
+    return (sales.groupBy(*[F.col(value).alias(f"sale_{name}") for value, name in sale.items()])
             .agg(F.count(F.lit(1)).alias("times_loaded"), F.min("landed_at").alias("first_landed_at"),
                  F.max("landed_at").alias("last_landed_at"), F.max("total_sales_amount").alias("amount"))
             .where("times_loaded > 1")
@@ -138,4 +148,4 @@ def repeated_sales(classified: DataFrame) -> DataFrame:
                     .cast("decimal(20,2)").alias("surplus_amount")))
 
 
-__all__ = ["master_rejects", "check_constraints", "constraint_rules", "reject_summary", "repeated_sales"]
+__all__ = ["master_rejects", "check_constraints", "constraint_rules", "reject_summary", "repeated_sales", "sale_partitions"]

@@ -66,3 +66,18 @@ def test_staged_lines_are_written_unsorted(spark, scratch):
     # A folder per outcome would make the writer sort all lines of a task.
     assert subfolders(spark, wh.path("staged_lines", part)) == []
     assert subfolders(spark, wh.path("lines", part)) == ["outcome=reject"]
+
+
+def test_repeated_sales_are_dealt_over_more_tasks_as_the_feed_grows(spark):
+    from starloom.operators.quality import repeated_sales, sale_partitions
+    # Sales made up for this test: every order is delivered twice, the first hundred three times.
+    lines = spark.range(2100).selectExpr(
+        "id % 1000 as order_id_value", "1L as customer_id_value", "'P1' as product_id", "20200101 as date_id",
+        "1 as quantity_value", "timestamp_seconds(id) as landed_at", "cast(2 as decimal(26,2)) as total_sales_amount",
+        "cast(null as string) as reason")
+    parts = sale_partitions(lines, lines_per_task=100)
+    assert parts == 21
+    dealt = repeated_sales(lines, parts)
+    assert "REPARTITION_BY_NUM" in _plan(dealt) and f", {parts})" in _plan(dealt)
+    assert sorted(dealt.collect()) == sorted(repeated_sales(lines).collect())
+    assert dealt.where("times_loaded = 3 and surplus_amount = 4").count() == 100
