@@ -41,8 +41,11 @@ from starloom.plans.storage import (
 from starloom.schemas import FEED_FIELDS
 
 
-# In-memory size of shuffled rows relative to their compressed Parquet size.
-_EXPANSION = 4
+# Feed fields that a fact holds as parsed values only, or not at all.
+PARSED_TEXTS = [name for name in FEED_FIELDS if name != "product_id"]
+
+# In-memory size of shuffled facts relative to their compressed Parquet size.
+_EXPANSION = 8
 
 
 def range_partitions(spark, parquet_bytes: int) -> int:
@@ -104,14 +107,19 @@ class StagedLoad:
         """Classify every line once, write the result and read it back.
 
         The outcome is a column here: a folder for each would have every task sort its lines.
+        A line that becomes a fact at its first try leaves the texts behind that its values were
+        parsed from; nothing reads them any more, and they are most of what would be written.
         """
         classified = classify_lines(lines, customers, lookup, self.wh.calendar, narrow_lookups=narrow_lookups,
                                     carry=["retries", "is_new", "loaded_by", "first_reason"])
         held = (F.col("reason") == F.lit("unknown_customer")) & (F.col("retries") < max_retries)
         outcome = (F.when(F.col("reason").isNull(), F.lit("fact"))
                    .when(held, F.lit("pending")).otherwise(F.lit("reject")))
+        done = F.col("reason").isNull() & F.col("first_reason").isNull()
         path = self.wh.path(self.staged_folder)
-        classified.withColumn("outcome", outcome).write.mode("errorifexists").parquet(path)
+        classified.withColumn("outcome", outcome) \
+            .withColumns({name: F.when(~done, F.col(name)) for name in PARSED_TEXTS}) \
+            .write.mode("errorifexists").parquet(path)
         return self.wh.spark.read.schema(LINES).parquet(path)
 
     def write_lines(self, staged: DataFrame, outcome: str) -> None:

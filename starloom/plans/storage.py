@@ -13,7 +13,7 @@ Layout::
     <root>/store_sums/part=<p>/                 (each load's sales per store and quarter)
     <root>/commits/                             (what readers see; see ``commit_log``)
 
-``staged_lines`` holds every classified line of a batch once.  The ``reject`` and ``pending`` folders
+``staged_lines`` holds every classified line of a batch once, facts without their raw texts.  The ``reject`` and ``pending`` folders
 of ``lines`` are the reject table and the lines waiting for a customer.
 A load writes into folders of its own, and only its entry in the commit log makes them
 visible, all at once.  The leftovers of a failed load are never read, a rerun writes new

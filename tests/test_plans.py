@@ -6,6 +6,7 @@ import pytest
 from starloom.plans import analyses
 from starloom.plans.star import star_join, star_rows
 from starloom.plans.warehouse import warehouse_from_folder
+from tests.builders import simple_feeds
 from tests.conftest import data_dir
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
@@ -68,6 +69,18 @@ def test_staged_lines_are_written_unsorted(spark, scratch):
     assert subfolders(spark, wh.path("lines", part)) == ["outcome=reject"]
 
 
+def test_staged_facts_leave_their_raw_texts_behind(spark, scratch):
+    from starloom.plans import jobs
+    from starloom.plans.storage import LINES
+    lines = [("1", "1", "P1", "2", "2020-01-05"), ("2", "9", "P1", "1", "2020-01-05"), ("3", "2", "P2", "x", "2020-01-06")]
+    wh, _ = jobs.batch_fact_load(spark, simple_feeds(spark, lines), scratch)
+    staged = wh.read_table("staged_lines", LINES).select("outcome", "order_id", "customer_id", "quantity", "sale_date")
+    # Rejected lines keep them.
+    assert sorted(map(tuple, staged.collect())) == [
+        ("fact", None, None, None, None), ("reject", "2", "9", "1", "2020-01-05"), ("reject", "3", "2", "x", "2020-01-06")]
+    assert wh.rejects().where("landed_at is not null").count() == 2
+
+
 def test_repeated_sales_are_dealt_over_more_tasks_as_the_feed_grows(spark):
     from starloom.operators.quality import repeated_sales, sale_partitions
     # Sales made up for this test: every order is delivered twice, the first hundred three times.
